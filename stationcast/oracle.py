@@ -1,24 +1,25 @@
 """Reference SQL (DuckDB dialect) stating the expected result of jobs.
 
-A job's reference SQL is a ``.sql`` file named after the job, placed beside
-the module that implements it. It reads the input tables as views named
-after them. The tests run each file in DuckDB and compare it with the
-Spark job.
+A job's reference SQL is a ``<JOB>_SQL`` constant in the ``reference_sql``
+module beside the modules that implement the job. It reads the input
+tables as views named after them. The tests run each statement in DuckDB
+and compare it with the Spark job.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
 
-_PACKAGES = ("stationcast.sources", "stationcast.operators", "stationcast.plans",
-             "stationcast.streaming")
+_MODULES = ("stationcast.sources.reference_sql", "stationcast.operators.reference_sql",
+            "stationcast.plans.reference_sql", "stationcast.streaming.reference_sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file beside the job modules."""
+    """Job name -> SQL text."""
     out = {}
-    for package in _PACKAGES:
-        for item in resources.files(package).iterdir():
-            if item.name.endswith(".sql"):
-                out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    for name in _MODULES:
+        module = importlib.import_module(name)
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and attr.isupper() and isinstance(value, str):
+                out[attr[:-4].lower()] = value
     return dict(sorted(out.items()))
