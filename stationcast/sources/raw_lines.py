@@ -20,10 +20,11 @@ LINE_KEY = ["file_path", "fetched_at", "line_no"]
 
 
 def distinct_lines(daily_lines: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows equal in (file_path, fetched_at,
-    line_no) are copies. The de-duplication is a partial aggregate, so copies
+    """Drop repeated deliveries. Rows equal in (file_path, fetched_at,
+    line_no) are identical copies, so a plain DISTINCT over the four columns
+    removes them; it is a hash aggregate with map-side combining, so copies
     collapse before the shuffle."""
-    return daily_lines.dropDuplicates(LINE_KEY)
+    return daily_lines.select(*LINE_KEY, "line").distinct()
 
 
 def raw_scan(daily_lines: DataFrame) -> DataFrame:

@@ -126,17 +126,26 @@ class CountStreamPaths:
 
 
 def _labelled_stream(requests: DataFrame, stations: DataFrame, models: dict[str, LinearModel],
-                     zone: str, lateness_hours: int, window: str) -> DataFrame:
+                     zone: str, lateness_hours: int, window: str,
+                     arrival_watermark: str | None = None) -> DataFrame:
     """Valid, de-duplicated requests with their condition, hour window and
-    lateness flag. The watermark on ts trails the latest ts by the lateness
-    limit plus the window and one hour of slack, so a request still on time
-    is never dropped by it; late ones are decided by the explicit rule."""
+    lateness flag.
+
+    For counting, the watermark is on ts and trails the latest ts by the
+    lateness limit plus the window and one hour of slack: a request still on
+    time is never dropped by it, and a window's state is released once no
+    on-time request can reach it. For the side output of late requests
+    (``arrival_watermark`` set) the watermark is on received_at instead, so
+    requests that arrive long after their window are still seen.
+    """
     dim = broadcast_if_small(stations.select("station_id", "name", "latitude",
                                              "longitude", "altitude"))
-    delay = f"{lateness_hours + 2} hours"
-    deduped = (requests.filter(F.col("ts").isNotNull())
-               .withWatermark("ts", delay)
-               .dropDuplicatesWithinWatermark(["request_id"]))
+    present = requests.filter(F.col("ts").isNotNull())
+    if arrival_watermark:
+        watermarked = present.withWatermark("received_at", arrival_watermark)
+    else:
+        watermarked = present.withWatermark("ts", f"{lateness_hours + 2} hours")
+    deduped = watermarked.dropDuplicatesWithinWatermark(["request_id"])
     valid = add_local_time(deduped.join(dim, "station_id"), zone)
     scored = score(valid, models)
     win = F.window("ts", window)
@@ -155,6 +164,8 @@ def start_condition_count_streams(requests: DataFrame, stations: DataFrame,
     side output of late requests. Returns both StreamingQuery objects."""
     paths = CountStreamPaths(root)
     labelled = _labelled_stream(requests, stations, models, zone, lateness_hours, window)
+    arrivals = _labelled_stream(requests, stations, models, zone, lateness_hours, window,
+                                arrival_watermark=DEFAULT_DEDUP_DELAY)
     counts = (labelled.filter(~F.col("late"))
               .groupBy("window", "station_id", "condition")
               .agg(F.count(F.lit(1)).alias("n_requests")))
@@ -171,7 +182,7 @@ def start_condition_count_streams(requests: DataFrame, stations: DataFrame,
 
     q1 = (counts.writeStream.outputMode("update").foreachBatch(write_counts)
           .option("checkpointLocation", paths.counts_checkpoint))
-    q2 = (labelled.filter(F.col("late")).writeStream.foreachBatch(write_late)
+    q2 = (arrivals.filter(F.col("late")).writeStream.foreachBatch(write_late)
           .option("checkpointLocation", paths.late_checkpoint))
     if available_now:
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
