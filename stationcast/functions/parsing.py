@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed decimal, with an optional exponent. Anything else
-# (blank, "n/a", "NaN", "Infinity", hex, a trailing type letter) is not a
-# reading.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed decimal, with an optional exponent, between optional
+# white space. Anything else (blank, "n/a", "NaN", "Infinity", hex, a
+# trailing type letter) is not a number. Spark's cast trims the white space
+# itself, so no separate strip is needed.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def strip(col: Column) -> Column:
@@ -18,21 +19,22 @@ def strip(col: Column) -> Column:
 
 
 def decimal_or_null(text: Column) -> Column:
-    """Read a decimal number after stripping white space; null otherwise.
+    """Read a decimal number, ignoring surrounding white space; null
+    otherwise. A number too large for a double reads as an infinity; pass
+    the result through ``finite`` (in a later projection) to null it."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
-    Values that overflow to an infinity are null too, so a reading is
-    always a finite double.
-    """
-    stripped = strip(text)
-    value = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+
+def finite(value: Column) -> Column:
+    """Null unless ``value`` is a finite double. Apply it to a column that
+    an earlier projection computed, so the parse is not evaluated twice."""
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def integer_or_null(text: Column, type_name: str = "bigint") -> Column:
-    """Read a whole number (no decimal point) after stripping; null otherwise
-    or when it does not fit ``type_name``."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(INTEGER_PATTERN), stripped.try_cast(type_name))
+    """Read a whole number (no decimal point), ignoring surrounding white
+    space; null otherwise or when it does not fit ``type_name``."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
 
 
 def station_id_from_path(file_path: Column) -> Column:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.joins import broadcast_if_small
-from stationcast.functions.parsing import (date_of_text, decimal_or_null, is_data_line,
-                                           month_of_date_text, split_all,
+from stationcast.functions.parsing import (date_of_text, decimal_or_null, finite,
+                                           is_data_line, month_of_date_text, split_all,
                                            station_id_from_path)
 from stationcast.schemas import (DATA_LINE_MIN_FIELDS, DATE_FIELD, MEASURES,
                                  OBSERVATION_COLUMNS, READING_COLUMNS, READING_FIELDS, Measure)
@@ -53,7 +53,14 @@ def readings_from_fields(split: DataFrame, keep: list[str] | None = None) -> Dat
         month_of_date_text(date_text).alias("month"),
     ] + [decimal_or_null(F.get(fields, idx)).alias(name)
          for name, idx in READING_FIELDS.items()]
-    return split.select(*cols)
+    return split.select(*cols).transform(finite_readings)
+
+
+def finite_readings(df: DataFrame) -> DataFrame:
+    """Null the readings that overflowed to an infinity (a separate
+    projection, so each field is parsed once)."""
+    return df.select(*[finite(F.col(c)).alias(c) if c in READING_FIELDS else F.col(c)
+                       for c in df.columns])
 
 
 def daily_readings(lines: DataFrame) -> DataFrame:
@@ -155,6 +162,7 @@ def line_quarantine(daily_lines: DataFrame, stations: DataFrame) -> DataFrame:
                      month_of_date_text(F.get(F.col("fields"), DATE_FIELD)).alias("month"),
                      *[decimal_or_null(F.get(F.col("fields"), idx)).alias(name)
                        for name, idx in READING_FIELDS.items()])
+             .transform(finite_readings)
              .join(dim, "station_id", "left"))
     any_complete = F.lit(False)
     for m in MEASURES:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.parsing import decimal_or_null, integer_or_null, strip
+from stationcast.functions.parsing import decimal_or_null, finite, integer_or_null, strip
 
 ARCHIVE_FIELDS = ("month", "hour", "latitude", "longitude", "altitude", "value")
 
@@ -20,20 +20,23 @@ def parse_archive_lines(archive: DataFrame) -> DataFrame:
     """Split each line and classify it: ``reason`` is null for a valid line,
     else 'empty', 'fields' (not exactly six fields) or 'number'."""
     parts = F.split(F.col("line"), ",", -1)
-    values = [decimal_or_null(F.get(parts, i)) for i in range(len(ARCHIVE_FIELDS))]
-    all_numbers = F.lit(True)
-    for v in values:
-        all_numbers = all_numbers & v.isNotNull()
-    reason = (F.when(strip(F.col("line")) == "", "empty")
-              .when(F.size(parts) != len(ARCHIVE_FIELDS), "fields")
-              .when(~all_numbers, "number"))
     segments = F.split(F.col("file_path"), "/", -1)
-    return archive.select(
+    parsed = (archive.select(
         "file_path", "line_no", "line",
+        F.size(parts).alias("n_fields"),
         F.get(segments, 0).alias("measure"),
         integer_or_null(F.get(segments, 1), "bigint").alias("station_id"),
-        *[v.alias(name) for v, name in zip(values, ARCHIVE_FIELDS)],
-        reason.alias("reason"))
+        *[decimal_or_null(F.get(parts, i)).alias(name) for i, name in enumerate(ARCHIVE_FIELDS)])
+        .select("file_path", "line_no", "line", "n_fields", "measure", "station_id",
+                *[finite(F.col(name)).alias(name) for name in ARCHIVE_FIELDS]))
+    all_numbers = F.lit(True)
+    for name in ARCHIVE_FIELDS:
+        all_numbers = all_numbers & F.col(name).isNotNull()
+    reason = (F.when(strip(F.col("line")) == "", "empty")
+              .when(F.col("n_fields") != len(ARCHIVE_FIELDS), "fields")
+              .when(~all_numbers, "number"))
+    return parsed.select("file_path", "line_no", "line", "measure", "station_id",
+                         *ARCHIVE_FIELDS, reason.alias("reason"))
 
 
 def observation_scan(archive: DataFrame) -> DataFrame:
@@ -57,9 +60,10 @@ def read_observation_folders(spark, path: str) -> DataFrame:
         F.col("value").alias("line"),
         F.col("measure"), F.col("station_id").cast("bigint").alias("station_id"))
     parts = F.split(F.col("line"), ",", -1)
-    return text.select("measure", "station_id",
-                       *[decimal_or_null(F.get(parts, i)).alias(name)
-                         for i, name in enumerate(ARCHIVE_FIELDS)])
+    return (text.select("measure", "station_id",
+                        *[decimal_or_null(F.get(parts, i)).alias(name)
+                          for i, name in enumerate(ARCHIVE_FIELDS)])
+            .select("measure", "station_id", *[finite(F.col(n)).alias(n) for n in ARCHIVE_FIELDS]))
 
 
 def archive_profile(observations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.parsing import decimal_or_null, integer_or_null, strip
+from stationcast.functions.parsing import decimal_or_null, finite, integer_or_null, strip
 
 STATION_COLUMNS = ["station_id", "file_code", "name", "latitude", "longitude", "altitude"]
 
@@ -23,27 +23,28 @@ def parse_station_lines(station_list: DataFrame) -> DataFrame:
     ``kind``: 'blank', 'comment', 'malformed' or 'valid'.
     """
     stripped = strip(F.col("line"))
-    tokens = F.split(stripped, " +", -1)
-    station_id = integer_or_null(F.get(tokens, 0), "bigint")
-    latitude = decimal_or_null(F.get(tokens, 3))
-    longitude = decimal_or_null(F.get(tokens, 4))
-    altitude = integer_or_null(F.get(tokens, 5), "int")
-    valid = ((F.size(tokens) >= 6) & station_id.isNotNull() & latitude.isNotNull()
-             & longitude.isNotNull() & altitude.isNotNull())
-    kind = (F.when(stripped == "", "blank")
-            .when(stripped.startswith("#"), "comment")
+    tokens = F.split(F.col("stripped"), " +", -1)
+    parsed = (station_list
+              .select("line_no", "line", stripped.alias("stripped"))
+              .select("line_no", "line", "stripped",
+                      F.size(tokens).alias("n_tokens"),
+                      integer_or_null(F.get(tokens, 0), "bigint").alias("station_id"),
+                      F.get(tokens, 1).alias("file_code"),
+                      F.get(tokens, 2).alias("name"),
+                      decimal_or_null(F.get(tokens, 3)).alias("latitude"),
+                      decimal_or_null(F.get(tokens, 4)).alias("longitude"),
+                      integer_or_null(F.get(tokens, 5), "int").alias("altitude"))
+              .withColumn("latitude", finite(F.col("latitude")))
+              .withColumn("longitude", finite(F.col("longitude"))))
+    valid = ((F.col("n_tokens") >= 6) & F.col("station_id").isNotNull()
+             & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+             & F.col("altitude").isNotNull())
+    kind = (F.when(F.col("stripped") == "", "blank")
+            .when(F.col("stripped").startswith("#"), "comment")
             .when(valid, "valid")
             .otherwise("malformed"))
-    return station_list.select(
-        "line_no", "line",
-        station_id.alias("station_id"),
-        F.get(tokens, 1).alias("file_code"),
-        F.get(tokens, 2).alias("name"),
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        altitude.alias("altitude"),
-        kind.alias("kind"),
-    )
+    return parsed.select("line_no", "line", "station_id", "file_code", "name", "latitude",
+                         "longitude", "altitude", kind.alias("kind"))
 
 
 def current_station_lines(station_list: DataFrame) -> DataFrame:
