@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.joins import broadcast_if_small
 from stationcast.functions.parsing import (date_of_text, decimal_or_null, finite,
                                            is_data_line, month_of_date_text, split_all,
                                            station_id_from_path)
@@ -113,9 +112,9 @@ def unpivot_observations(enriched: DataFrame, measures=MEASURES,
 
 def enrich_with_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner many-to-one join on station_id: lines of unknown stations drop
-    out. The station dimension is broadcast when a count shows it is small."""
-    dim = broadcast_if_small(stations.select("station_id", "name", "latitude",
-                                             "longitude", "altitude"))
+    out. Mark ``stations`` with ``broadcast_if_small`` to broadcast it; the
+    hint carries through the projection here."""
+    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
     return readings.join(dim, "station_id")
 
 
@@ -152,7 +151,7 @@ def line_quarantine(daily_lines: DataFrame, stations: DataFrame) -> DataFrame:
     not_data, short, unknown_station, bad_month, incomplete."""
     lines = current_lines(daily_lines)
     fields = split_all(F.col("line"))
-    dim = broadcast_if_small(stations.select("station_id", F.lit(True).alias("known")))
+    dim = stations.select("station_id", F.lit(True).alias("known"))
     typed = (lines
              .withColumn("fields", fields)
              .select("file_path", "line_no", "line",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from stationcast.functions.hashing import uniform_long
-from stationcast.functions.joins import broadcast_if_small
+from stationcast.functions.joins import DEFAULT_BROADCAST_ROWS
 from stationcast.session import checkpoint_root
 
 
@@ -65,7 +65,8 @@ def request_table(stations: DataFrame, n: int, seed: int, as_of: datetime) -> Da
         rid.alias("request_id"),
         uniform_long(seed, "station", F.lit(n_stations), rid).alias("idx"),
         (F.lit(start_ms) + uniform_long(seed, "time", F.lit(span), rid)).alias("ms"))
-    return (draws.join(broadcast_if_small(index), "idx")
+    dim = F.broadcast(index) if n_stations <= DEFAULT_BROADCAST_ROWS else index
+    return (draws.join(dim, "idx")
             .select("request_id", "station_id", F.timestamp_millis("ms").alias("ts")))
 
 

@@ -2,9 +2,10 @@
 
 A request is valid when its ts is present and its station is in the
 station dimension; repeated deliveries of one request_id count once.
-Scoring is a broadcast lookup of station geography followed by arithmetic
-on literal model coefficients, so the requests are never shuffled except
-for the de-duplication by request_id.
+Scoring is a lookup of station geography (broadcast when the caller marks
+the dimension with ``broadcast_if_small``) followed by arithmetic on
+literal model coefficients, so the requests are never shuffled except for
+the de-duplication by request_id.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.conditions import condition
 from stationcast.functions.formatting import rounded_text, shortest_decimal
-from stationcast.functions.joins import broadcast_if_small
 from stationcast.functions.timefns import local_wall_clock, utc_minute_text
 from stationcast.operators.regression import LinearModel
 
@@ -30,8 +30,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def classify_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Each distinct request with ``reason``: null when valid, else
     'no_time' or 'unknown_station', and the station's columns."""
-    dim = broadcast_if_small(stations.select("station_id", "name", "latitude",
-                                             "longitude", "altitude"))
+    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
     reqs = distinct_requests(requests).join(dim, "station_id", "left")
     reason = (F.when(F.col("ts").isNull(), "no_time")
               .when(F.col("latitude").isNull(), "unknown_station"))

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.functions.joins import broadcast_if_small
 from stationcast.operators import observations as obs_ops
 from stationcast.operators import profiles, regression, requests, scoring
 from stationcast.plans import cleaning, writers
@@ -45,16 +46,20 @@ BACKFILL_FIRST, BACKFILL_LAST = "201610", "201612"
 # ----------------------------------------------------------------- inputs
 
 def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return station_src.station_scan(tables.station_list(spark, base_dir))
+    """The station dimension, marked for broadcast when a count shows it is
+    small. Each job builds it once and passes it to every join."""
+    return broadcast_if_small(station_src.station_scan(tables.station_list(spark, base_dir)))
 
 
-def _observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return obs_ops.all_observations(tables.daily_lines(spark, base_dir),
-                                    _stations(spark, base_dir))
+def _observations(spark: SparkSession, base_dir: str,
+                  stations: DataFrame | None = None) -> DataFrame:
+    if stations is None:
+        stations = _stations(spark, base_dir)
+    return obs_ops.all_observations(tables.daily_lines(spark, base_dir), stations)
 
 
-def _models(spark: SparkSession, base_dir: str) -> dict:
-    return regression.fit_linear_models(_observations(spark, base_dir))
+def _models(spark: SparkSession, base_dir: str, stations: DataFrame | None = None) -> dict:
+    return regression.fit_linear_models(_observations(spark, base_dir, stations))
 
 
 def _archive_models(spark: SparkSession, base_dir: str) -> dict:
@@ -65,7 +70,7 @@ def _archive_models(spark: SparkSession, base_dir: str) -> dict:
 # --------------------------------------------------------- station list
 
 def station_scan(spark, base_dir):
-    return _stations(spark, base_dir)
+    return station_src.station_scan(tables.station_list(spark, base_dir))
 
 
 def station_quarantine(spark, base_dir):
@@ -232,7 +237,7 @@ def archive_backtest(spark, base_dir):
 
 def model_drift(spark, base_dir):
     stations = _stations(spark, base_dir)
-    fresh = _models(spark, base_dir)
+    fresh = _models(spark, base_dir, stations)
     old = _archive_models(spark, base_dir)
     return scoring.model_drift(stations, fresh, old)
 
@@ -319,8 +324,9 @@ def request_features(spark, base_dir):
 
 
 def _report(spark, base_dir):
-    return scoring.weather_report(_requests(spark, base_dir), _stations(spark, base_dir),
-                                  _models(spark, base_dir), ZONE)
+    stations = _stations(spark, base_dir)
+    return scoring.weather_report(_requests(spark, base_dir), stations,
+                                  _models(spark, base_dir, stations), ZONE)
 
 
 def batch_predict(spark, base_dir):
@@ -332,8 +338,10 @@ def request_temperature(spark, base_dir):
 
 
 def classify_conditions(spark, base_dir):
-    feats = scoring.request_features(_requests(spark, base_dir), _stations(spark, base_dir), ZONE)
-    scored = scoring.add_condition(scoring.add_predictions(feats, _models(spark, base_dir)))
+    stations = _stations(spark, base_dir)
+    feats = scoring.request_features(_requests(spark, base_dir), stations, ZONE)
+    scored = scoring.add_condition(scoring.add_predictions(feats, _models(spark, base_dir,
+                                                                          stations)))
     return scored.select("request_id", "hour", "temperature", "humidity", "condition")
 
 
@@ -353,7 +361,8 @@ def report_sink(spark, base_dir):
 
 
 def prediction_grid(spark, base_dir):
-    return scoring.prediction_grid(_stations(spark, base_dir), _models(spark, base_dir))
+    stations = _stations(spark, base_dir)
+    return scoring.prediction_grid(stations, _models(spark, base_dir, stations))
 
 
 def prediction_range_check(spark, base_dir):
@@ -386,7 +395,7 @@ def sample_report(spark, base_dir):
     """Draw the stand-in requests and score them like any request."""
     stations = _stations(spark, base_dir)
     drawn = requests.request_table(stations, SAMPLE_SIZE, SAMPLE_SEED, SAMPLE_AS_OF)
-    report = scoring.weather_report(drawn, stations, _models(spark, base_dir), ZONE)
+    report = scoring.weather_report(drawn, stations, _models(spark, base_dir, stations), ZONE)
     return report.select("request_id", "station_id", "ts", "condition", "line")
 
 
@@ -396,8 +405,8 @@ def stream_weather_report(spark, base_dir):
     root = scratch_path(spark, "report-stream")
     stations = _stations(spark, base_dir)
     stream = read_table_stream(spark, base_dir, "score_requests")
-    query = score_stream.start_report_stream(stream, stations, _models(spark, base_dir),
-                                             root, ZONE)
+    query = score_stream.start_report_stream(stream, stations,
+                                             _models(spark, base_dir, stations), root, ZONE)
     query.awaitTermination()
     return score_stream.read_stream_report(spark, root).select(
         "request_id", "station_id", "ts", "condition", "line")
@@ -408,7 +417,7 @@ def stream_condition_counts(spark, base_dir):
     stations = _stations(spark, base_dir)
     stream = read_table_stream(spark, base_dir, "score_requests")
     counts_q, late_q = score_stream.start_condition_count_streams(
-        stream, stations, _models(spark, base_dir), root, ZONE)
+        stream, stations, _models(spark, base_dir, stations), root, ZONE)
     counts_q.awaitTermination()
     late_q.awaitTermination()
     return score_stream.read_condition_counts(spark, root)

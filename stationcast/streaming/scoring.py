@@ -1,8 +1,9 @@
 """Score requests as they arrive.
 
 Models are fitted beforehand and stay fixed; their coefficients are
-literals in the streaming plan and the station dimension is a static
-(broadcast) side of a stream-static join, so scoring itself is stateless.
+literals in the streaming plan and the station dimension is the static side
+of a stream-static join (broadcast when the caller marks it with
+``broadcast_if_small``), so scoring itself is stateless.
 The only state is the de-duplication of repeated deliveries, bounded by a
 watermark.
 """
@@ -14,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.joins import broadcast_if_small
 from stationcast.operators.regression import LinearModel
 from stationcast.operators.scoring import add_local_time, score
 
@@ -47,8 +47,7 @@ class ReportStreamPaths:
 
 def _scored_stream(requests: DataFrame, stations: DataFrame, models: dict[str, LinearModel],
                    zone: str, dedup_delay: str) -> DataFrame:
-    dim = broadcast_if_small(stations.select("station_id", "name", "latitude",
-                                             "longitude", "altitude"))
+    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
     deduped = (requests.withWatermark("received_at", dedup_delay)
                .dropDuplicatesWithinWatermark(["request_id"]))
     joined = deduped.join(dim, "station_id", "left")
@@ -138,8 +137,7 @@ def _labelled_stream(requests: DataFrame, stations: DataFrame, models: dict[str,
     (``arrival_watermark`` set) the watermark is on received_at instead, so
     requests that arrive long after their window are still seen.
     """
-    dim = broadcast_if_small(stations.select("station_id", "name", "latitude",
-                                             "longitude", "altitude"))
+    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
     present = requests.filter(F.col("ts").isNotNull())
     if arrival_watermark:
         watermarked = present.withWatermark("received_at", arrival_watermark)
