@@ -363,3 +363,18 @@ SELECT station_id, month, hour, temperature, pressure, humidity,
        {condition_sql('temperature', 'humidity', 'hour')} AS condition
 FROM p
 """
+
+STATION_MONTH_ANOMALIES_SQL = f"""WITH RECURSIVE {OBS_FIT_CTE},
+r AS (SELECT o.station_id, o.measure, strftime(o.obs_date, '%Y-%m') AS year_month,
+             o.value - {predict('c')} AS e
+      FROM obs o JOIN fresh_coef c USING (measure) WHERE o.obs_date IS NOT NULL),
+m AS (SELECT station_id, measure, year_month, count(*) AS n_rows, avg(e) AS mean_residual,
+             sum(e * e) AS sse
+      FROM r GROUP BY 1, 2, 3),
+s AS (SELECT station_id, measure, sqrt(sum(sse) / sum(n_rows)) AS station_rmse
+      FROM m GROUP BY 1, 2)
+SELECT station_id, measure, year_month, n_rows, mean_residual, station_rmse,
+       CASE WHEN station_rmse > 0 THEN mean_residual / (station_rmse / sqrt(n_rows)) END
+         AS anomaly_score
+FROM m JOIN s USING (station_id, measure)
+"""

@@ -414,3 +414,28 @@ def gradient_fit(obs: DataFrame) -> DataFrame:
         rows.append(out)
     cols = ["measure", "iterations", "intercept", *[f"w_{f}" for f in FEATURES], "rmse"]
     return obs.sparkSession.createDataFrame(rows or [], GRADIENT_SCHEMA).select(*cols)
+
+
+def station_month_anomalies(obs: DataFrame, models: dict[str, LinearModel]) -> DataFrame:
+    """Months in which a station's readings stray from the shared model.
+
+    Per station, measure and calendar month (yyyy-MM, rows with a date):
+    n_rows, the mean residual (value minus prediction), the station's
+    residual RMSE over all its months for that measure, and
+    anomaly_score = mean residual / (station RMSE / sqrt(n_rows)), a
+    z-like score of the month's mean residual.
+    """
+    resid = F.col("value") - prediction_by_measure(models)
+    dated = obs.filter(F.col("obs_date").isNotNull()).withColumn("residual", resid)
+    monthly = (dated.groupBy("station_id", "measure",
+                             F.date_format("obs_date", "yyyy-MM").alias("year_month"))
+               .agg(F.count(F.lit(1)).alias("n_rows"),
+                    F.avg("residual").alias("mean_residual"),
+                    F.sum(F.col("residual") * F.col("residual")).alias("sse")))
+    station = (monthly.groupBy("station_id", "measure")
+               .agg(F.sqrt(F.sum("sse") / F.sum("n_rows")).alias("station_rmse")))
+    score = F.when(F.col("station_rmse") > 0,
+                   F.col("mean_residual") / (F.col("station_rmse") / F.sqrt(F.col("n_rows"))))
+    return (monthly.join(station, ["station_id", "measure"])
+            .select("station_id", "measure", "year_month", "n_rows", "mean_residual",
+                    "station_rmse", score.alias("anomaly_score")))

@@ -111,3 +111,28 @@ def prediction_range_check(report: DataFrame) -> DataFrame:
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.min("pressure").alias("min_pressure"), F.max("pressure").alias("max_pressure"))
+
+
+def request_arrival_delay(requests: DataFrame, stations: DataFrame,
+                          accuracy: int = 1000) -> DataFrame:
+    """How late requests arrive, per station: the delay from ts to
+    received_at of each distinct request with a time and a known station.
+
+    n_requests and the counts of requests arriving more than an hour and
+    more than a day late are exact; the median and 99th-percentile delays
+    (seconds) come from a mergeable quantile summary with rank error
+    1/accuracy. The figures size the lateness limits of the streaming jobs.
+    """
+    from stationcast.operators.scoring import valid_requests
+    delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
+    q = F.percentile_approx(F.col("delay_s"), [0.5, 0.99], accuracy)
+    return (valid_requests(requests, stations)
+            .select("station_id", delay.alias("delay_s"))
+            .groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count(F.when(F.col("delay_s") > 3600, 1)).alias("n_late_hour"),
+                 F.count(F.when(F.col("delay_s") > 86400, 1)).alias("n_late_day"),
+                 q.alias("q"), F.max("delay_s").alias("max_delay_s"))
+            .select("station_id", "n_requests", "n_late_hour", "n_late_day",
+                    F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p99_delay_s"),
+                    "max_delay_s"))

@@ -96,6 +96,10 @@ def stale_files(spark, base_dir):
     return fetches.stale_files(tables.fetch_log(spark, base_dir))
 
 
+def fetch_latency(spark, base_dir):
+    return fetches.fetch_latency(tables.fetch_log(spark, base_dir))
+
+
 def raw_scan(spark, base_dir):
     return raw_lines.raw_scan(tables.daily_lines(spark, base_dir))
 
@@ -309,6 +313,11 @@ def station_residuals(spark, base_dir):
     return regression.station_residuals(obs, regression.fit_linear_models(obs))
 
 
+def station_month_anomalies(spark, base_dir):
+    obs = _observations(spark, base_dir)
+    return regression.station_month_anomalies(obs, regression.fit_linear_models(obs))
+
+
 # --------------------------------------------------------------- scoring
 
 def _requests(spark, base_dir):
@@ -382,6 +391,10 @@ def top_requested_stations(spark, base_dir):
                                            _stations(spark, base_dir))
 
 
+def request_arrival_delay(spark, base_dir):
+    return requests.request_arrival_delay(_requests(spark, base_dir), _stations(spark, base_dir))
+
+
 def approx_top_stations(spark, base_dir):
     return requests.heavy_stations(_valid_requests(spark, base_dir), 0.01)
 

@@ -123,3 +123,32 @@ def stale_files(fetch_log: DataFrame) -> DataFrame:
     return (per_file.filter(F.col("last_fetched_at") < F.col("month_end"))
             .select("station_id", "yyyymm", "file_path", "last_fetched_at", "month_end",
                     "attempts_after"))
+
+
+def fetch_latency(fetch_log: DataFrame) -> DataFrame:
+    """How long each file took to arrive complete.
+
+    One row per file in the log: the first saved fetch at or after the
+    month's end (the first complete copy), its delay in hours after the
+    month's end, the failed attempts after the month's end that came before
+    it, and the partial copies saved during the month. A file never saved
+    complete has null time and delay.
+    """
+    rows = fetch_log.withColumn("month_end", month_start_utc(F.col("yyyymm"), months_ahead=1))
+    after = F.col("fetched_at") >= F.col("month_end")
+    ok = F.col("status") == 200
+    firsts = (rows.groupBy("file_path")
+              .agg(F.min(F.when(ok & after, F.col("fetched_at"))).alias("first_complete_at")))
+    before_first = (F.col("first_complete_at").isNull()
+                    | (F.col("fetched_at") < F.col("first_complete_at")))
+    per_file = (rows.join(firsts, "file_path")
+                .groupBy("file_path")
+                .agg(F.max("station_id").alias("station_id"),
+                     F.max("yyyymm").alias("yyyymm"),
+                     F.max("month_end").alias("month_end"),
+                     F.max("first_complete_at").alias("first_complete_at"),
+                     F.count(F.when(~ok & after & before_first, 1)).alias("failed_before"),
+                     F.count(F.when(ok & ~after, 1)).alias("partial_copies")))
+    hours = (F.unix_micros("first_complete_at") - F.unix_micros("month_end")) / F.lit(3.6e9)
+    return per_file.select("station_id", "yyyymm", "file_path", "month_end", "first_complete_at",
+                           hours.alias("latency_hours"), "failed_before", "partial_copies")

@@ -277,3 +277,27 @@ SELECT measure, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
 FROM archive_obs GROUP BY measure
 """
+
+FETCH_LATENCY_SQL = """
+WITH f AS (
+  SELECT *, make_timestamptz(
+           CAST(substr(yyyymm, 1, 4) AS INTEGER) + (CASE WHEN substr(yyyymm, 5, 2) = '12' THEN 1 ELSE 0 END),
+           CASE WHEN substr(yyyymm, 5, 2) = '12' THEN 1 ELSE CAST(substr(yyyymm, 5, 2) AS INTEGER) + 1 END,
+           1, 0, 0, 0, 'UTC') AS month_end
+  FROM fetch_log
+),
+firsts AS (
+  SELECT file_path, min(fetched_at) FILTER (WHERE status = 200 AND fetched_at >= month_end)
+           AS first_complete_at
+  FROM f GROUP BY file_path
+)
+SELECT max(station_id) AS station_id, max(yyyymm) AS yyyymm, file_path,
+       max(month_end) AS month_end, max(first_complete_at) AS first_complete_at,
+       (epoch_us(max(first_complete_at)) - epoch_us(max(month_end))) / 3.6e9 AS latency_hours,
+       count(*) FILTER (WHERE status <> 200 AND fetched_at >= month_end
+                        AND (first_complete_at IS NULL OR fetched_at < first_complete_at))
+         AS failed_before,
+       count(*) FILTER (WHERE status = 200 AND fetched_at < month_end) AS partial_copies
+FROM f JOIN firsts USING (file_path)
+GROUP BY file_path
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationcast.operators import profiles, requests, scoring
@@ -112,3 +113,22 @@ def test_top_requested_stations_ties(spark):
     got = [(r["rank"], r["station_id"], r["n_requests"])
            for r in requests.top_requested_stations(valid, stations, 3).orderBy("rank").collect()]
     assert got == [(1, 1, 3), (2, 3, 2), (3, 5, 2)]
+
+
+def test_request_arrival_delay_law(spark, sf_mid):
+    valid = jobs._valid_requests(spark, sf_mid)
+    pdf = valid.select("station_id", (F.unix_micros("received_at") - F.unix_micros("ts"))
+                       .alias("us")).toPandas()
+    got = {r["station_id"]: r for r in jobs.request_arrival_delay(spark, sf_mid).collect()}
+    assert set(got) == set(pdf["station_id"])
+    for sid, part in pdf.groupby("station_id"):
+        delays = sorted(part["us"] / 1e6)
+        n = len(delays)
+        r = got[sid]
+        assert r["n_requests"] == n
+        assert r["n_late_hour"] == sum(1 for d in delays if d > 3600)
+        assert r["n_late_day"] == sum(1 for d in delays if d > 86400)
+        assert r["max_delay_s"] == pytest.approx(delays[-1])
+        for q, col in ((0.5, "p50_delay_s"), (0.99, "p99_delay_s")):
+            rank = sum(1 for d in delays if d <= r[col])
+            assert abs(rank - q * n) <= 0.01 * n + 1
