@@ -95,15 +95,20 @@ def fetch_summary(fetch_log: DataFrame) -> DataFrame:
     """Per station: attempts, outcomes, distinct saved files, first and last
     saved month, and the latest attempt."""
     ok = F.col("status") == 200
+    # Months compare as numbers, so min/max stay fixed-width hash aggregates.
+    month = F.when(ok, F.col("yyyymm").try_cast("int"))
+    as_text = lambda c: F.lpad(c.cast("string"), 6, "0")
     return (fetch_log.groupBy("station_id")
             .agg(F.count(F.lit(1)).alias("n_attempts"),
                  F.count(F.when(ok, 1)).alias("n_ok"),
                  F.count(F.when(F.col("status") == 404, 1)).alias("n_missing"),
                  F.count(F.when(~F.col("status").isin(200, 404), 1)).alias("n_failed"),
                  F.count_distinct(F.when(ok, F.col("file_path"))).alias("n_files"),
-                 F.min(F.when(ok, F.col("yyyymm"))).alias("first_month"),
-                 F.max(F.when(ok, F.col("yyyymm"))).alias("last_month"),
-                 F.max("fetched_at").alias("last_fetched_at")))
+                 F.min(month).alias("first_month"),
+                 F.max(month).alias("last_month"),
+                 F.max("fetched_at").alias("last_fetched_at"))
+            .withColumn("first_month", as_text(F.col("first_month")))
+            .withColumn("last_month", as_text(F.col("last_month"))))
 
 
 def stale_files(fetch_log: DataFrame) -> DataFrame:
@@ -111,11 +116,11 @@ def stale_files(fetch_log: DataFrame) -> DataFrame:
     ended (partial files), with the number of attempts made after the month
     ended."""
     month_end = month_start_utc(F.col("yyyymm"), months_ahead=1)
+    # station_id and yyyymm are functions of file_path; grouping on them
+    # carries them without string aggregation buffers.
     per_file = (fetch_log.withColumn("month_end", month_end)
-                .groupBy("file_path")
-                .agg(F.max("station_id").alias("station_id"),
-                     F.max("yyyymm").alias("yyyymm"),
-                     F.max("month_end").alias("month_end"),
+                .groupBy("file_path", "station_id", "yyyymm")
+                .agg(F.max("month_end").alias("month_end"),
                      F.max(F.when(F.col("status") == 200, F.col("fetched_at")))
                      .alias("last_fetched_at"),
                      F.count(F.when(F.col("fetched_at") >= F.col("month_end"), 1))
@@ -142,10 +147,8 @@ def fetch_latency(fetch_log: DataFrame) -> DataFrame:
     before_first = (F.col("first_complete_at").isNull()
                     | (F.col("fetched_at") < F.col("first_complete_at")))
     per_file = (rows.join(firsts, "file_path")
-                .groupBy("file_path")
-                .agg(F.max("station_id").alias("station_id"),
-                     F.max("yyyymm").alias("yyyymm"),
-                     F.max("month_end").alias("month_end"),
+                .groupBy("file_path", "station_id", "yyyymm")
+                .agg(F.max("month_end").alias("month_end"),
                      F.max("first_complete_at").alias("first_complete_at"),
                      F.count(F.when(~ok & after & before_first, 1)).alias("failed_before"),
                      F.count(F.when(ok & ~after, 1)).alias("partial_copies")))

@@ -91,25 +91,27 @@ def station_revision_diff(daily_lines: DataFrame) -> DataFrame:
     saved fetch (a side is null when the day is missing from it).
 
     Fetches are ranked per file on the distinct (file_path, fetched_at)
-    pairs, which are few per file, so the window never sees the lines.
+    pairs, which are few per file, so the window never sees the lines. The
+    two fetches' lines then meet in one aggregation per (file, day): the
+    line with the largest line_no on each side, picked by a conditional
+    ``max_by``, so no outer join is needed.
     """
     lines = distinct_lines(daily_lines)
-    fetches = lines.select("file_path", "fetched_at").distinct()
-    rank = F.row_number().over(Window.partitionBy("file_path").orderBy(F.desc("fetched_at")))
-    ranked = (fetches.withColumn("rank", rank)
-              .filter(F.col("rank") <= 2))
-    revised = (ranked.groupBy("file_path").agg(F.max("rank").alias("n"))
-               .filter(F.col("n") == 2).select("file_path"))
-    ranked = ranked.join(revised, "file_path", "left_semi")
-    day_lines = (lines.filter(is_data_line(F.col("line")))
-                 .join(ranked, ["file_path", "fetched_at"])
-                 .withColumn("day", strip(F.get(split_all(F.col("line")), 1)))
-                 .groupBy("file_path", "rank", "day")
-                 .agg(F.max_by("line", "line_no").alias("line")))
-    previous = (day_lines.filter(F.col("rank") == 2)
-                .select("file_path", "day", F.col("line").alias("previous_line")))
-    current = (day_lines.filter(F.col("rank") == 1)
-               .select("file_path", "day", F.col("line").alias("current_line")))
-    return (previous.join(current, ["file_path", "day"], "full_outer")
-            .filter(~F.col("previous_line").eqNullSafe(F.col("current_line")))
-            .select("file_path", "day", "previous_line", "current_line"))
+    by_file = Window.partitionBy("file_path")
+    ranked = (lines.select("file_path", "fetched_at").distinct()
+              .withColumn("rank", F.row_number().over(by_file.orderBy(F.desc("fetched_at"))))
+              .withColumn("n_fetches", F.count(F.lit(1)).over(by_file))
+              .filter((F.col("rank") <= 2) & (F.col("n_fetches") >= 2))
+              .select("file_path", "fetched_at", "rank"))
+    day = strip(F.get(split_all(F.col("line")), 1))
+
+    def side(rank: int):
+        on_side = F.col("rank") == rank
+        return F.max_by(F.when(on_side, F.col("line")), F.when(on_side, F.col("line_no")))
+
+    return (lines.filter(is_data_line(F.col("line")))
+            .join(ranked, ["file_path", "fetched_at"])
+            .withColumn("day", day)
+            .groupBy("file_path", "day")
+            .agg(side(2).alias("previous_line"), side(1).alias("current_line"))
+            .filter(~F.col("previous_line").eqNullSafe(F.col("current_line"))))
