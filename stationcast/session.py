@@ -22,21 +22,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    ``checkpoint_dir`` must be a folder every executor can reach; on a
-    cluster it is normally set by the cluster itself as
-    ``spark.checkpoint.dir`` and should be left to it.
+    The checkpoint folder named by the cluster (``spark.checkpoint.dir``)
+    is kept; ``checkpoint_dir`` is used only when the session has none, as
+    in a local test run. It must be a folder every executor can reach.
     """
     builder = SparkSession.builder.master(master).appName("stationcast")
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if checkpoint_dir:
-        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not spark.sparkContext.getCheckpointDir():
+        if named:
+            spark.sparkContext.setCheckpointDir(named)
+        elif checkpoint_dir:
+            spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -47,13 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from the session and never invented here, because a folder
     local to one machine would not survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(named)
+        return named.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return current.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

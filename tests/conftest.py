@@ -42,5 +42,9 @@ def sf_mid() -> str:
 
 @pytest.fixture()
 def scratch(spark) -> str:
+    """A fresh folder below the session's checkpoint folder (a local path
+    in these tests)."""
     from stationcast.session import checkpoint_root
-    return tempfile.mkdtemp(prefix="t-", dir=checkpoint_root(spark))
+    root = checkpoint_root(spark).removeprefix("file:")
+    os.makedirs(root, exist_ok=True)
+    return tempfile.mkdtemp(prefix="t-", dir=root)
