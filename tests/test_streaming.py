@@ -22,14 +22,16 @@ from stationcast.streaming.sources import read_table_stream
 def write_chunks(table: pa.Table, folder: str, name: str, order: str, n_chunks: int,
                  seed: int = 5, repeat_every: int = 50) -> list[str]:
     """Write ``table`` sorted by ``order`` as ``n_chunks`` arrival files, each
-    shuffled inside and with some rows delivered twice; returns the paths."""
+    shuffled inside, with some rows delivered twice in the same file and
+    some again in the next file; returns the paths."""
     rows = table.sort_by(order).to_pylist()
     rng = random.Random(seed)
     size = -(-len(rows) // n_chunks)
     paths = []
     for i in range(n_chunks):
         chunk = rows[i * size:(i + 1) * size]
-        chunk = chunk + chunk[::repeat_every]
+        tail_of_previous = rows[max(0, i * size - size // 10):i * size]
+        chunk = chunk + chunk[::repeat_every] + tail_of_previous[::repeat_every]
         rng.shuffle(chunk)
         path = os.path.join(folder, f"{name}-{i:05d}.parquet")
         pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), path)
@@ -134,3 +136,44 @@ def test_condition_counts_follow_the_lateness_rule(spark, scratch):
     assert got == expected
     late = spark.read.parquet(os.path.join(root, "late")).select("request_id").distinct().count()
     assert late == len(seen) - sum(expected.values())
+
+
+def test_report_stream_restart_and_replayed_batch(spark, sf_small, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    table = pq.read_table(os.path.join(sf_small, "score_requests.parquet"))
+    paths = write_chunks(table, source, "score_requests", "received_at", 4, repeat_every=10)
+    later = paths[2:]
+    for p in later:
+        os.rename(p, p + ".later")
+    root = os.path.join(scratch, "out")
+    stations = jobs.station_scan(spark, sf_small)
+    models = jobs._models(spark, sf_small)
+
+    def run():
+        q = score_stream.start_report_stream(
+            read_table_stream(spark, source, "score_requests", files_per_trigger=1),
+            stations, models, root, jobs.ZONE)
+        q.awaitTermination()
+
+    run()
+    first = score_stream.read_stream_report(spark, root).count()
+    for p in later:
+        os.rename(p + ".later", p)
+    run()
+    got = score_stream.read_stream_report(spark, root)
+    assert got.count() == got.select("request_id").distinct().count()
+    expected = jobs.weather_report(spark, sf_small)
+    assert first < expected.count()
+    assert diff(rows_of_spark(got), rows_of_spark(expected)) == ""
+
+
+def test_replayed_cleaning_batch_changes_nothing(spark, sf_small, scratch):
+    lines = spark.read.parquet(os.path.join(sf_small, "daily_lines.parquet"))
+    stations = jobs.station_scan(spark, sf_small)
+    paths = obs_stream.ObservationStreamPaths(os.path.join(scratch, "out"))
+    apply = obs_stream._apply_batch(stations, paths)
+    apply(lines, 0)
+    once = rows_of_spark(obs_stream.read_stream_observations(spark, paths.root))
+    apply(lines, 0)
+    assert diff(rows_of_spark(obs_stream.read_stream_observations(spark, paths.root)), once) == ""
