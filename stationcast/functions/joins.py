@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast when a count shows it is small enough.
 
-    The count runs one small job over the dimension. Beyond the limit the
-    frame is returned unmarked, and Spark plans a shuffle (sort-merge) join,
-    which adaptive execution may still turn into a broadcast at run time.
+    ``bound``, when given, is a frame known to have at least as many rows as
+    ``dim`` (for example the raw table ``dim`` is parsed from); counting an
+    unfiltered Parquet table reads only file footers, so the check costs
+    no parse. Beyond the limit the frame is returned unmarked, and Spark
+    plans a shuffle (sort-merge) join, which adaptive execution may still
+    turn into a broadcast at run time.
     """
-    n = dim.limit(max_rows + 1).count()
+    counted = bound if bound is not None else dim
+    n = counted.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

@@ -46,9 +46,11 @@ BACKFILL_FIRST, BACKFILL_LAST = "201610", "201612"
 # ----------------------------------------------------------------- inputs
 
 def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The station dimension, marked for broadcast when a count shows it is
-    small. Each job builds it once and passes it to every join."""
-    return broadcast_if_small(station_src.station_scan(tables.station_list(spark, base_dir)))
+    """The station dimension, marked for broadcast when the station list
+    (which has at least one line per station) is small. Each job builds it
+    once and passes it to every join."""
+    listing = tables.station_list(spark, base_dir)
+    return broadcast_if_small(station_src.station_scan(listing), bound=listing)
 
 
 def _observations(spark: SparkSession, base_dir: str,
