@@ -20,6 +20,7 @@ from stationcast.functions.joins import broadcast_if_small
 from stationcast.operators import observations as obs_ops
 from stationcast.operators import profiles, regression, requests, scoring
 from stationcast.plans import cleaning, writers
+from stationcast.plans import scoring as scoring_plan
 from stationcast.session import scratch_path
 from stationcast.sources import archive, fetches, raw_lines, stations as station_src, tables
 from stationcast.streaming import observations as obs_stream
@@ -361,7 +362,14 @@ def format_report(spark, base_dir):
 
 
 def weather_report(spark, base_dir):
-    return _report(spark, base_dir)
+    """The scoring job: fit on the cleaned observations, write the report
+    records, the report lines (text) and the rejected requests; returns the
+    report records read back."""
+    stations = _stations(spark, base_dir)
+    out, _ = scoring_plan.run_scoring(_observations(spark, base_dir, stations),
+                                      _requests(spark, base_dir), stations,
+                                      scratch_path(spark, "weather-report"), ZONE)
+    return scoring_plan.read_report(spark, out)
 
 
 def report_sink(spark, base_dir):

@@ -101,3 +101,20 @@ def test_report_lines_written_as_text(spark, sf_small):
     lines = rows_of_spark(jobs.report_sink(spark, sf_small))
     report = rows_of_spark(jobs.weather_report(spark, sf_small).select("line"))
     assert diff(lines, report) == ""
+
+
+def test_scoring_job_writes_report_lines_and_rejects(spark, sf_small, scratch):
+    from stationcast.plans import scoring as scoring_plan
+    stations = jobs.station_scan(spark, sf_small)
+    out, models = scoring_plan.run_scoring(jobs.all_observations(spark, sf_small),
+                                           tables.score_requests(spark, sf_small), stations,
+                                           scratch, jobs.ZONE)
+    assert set(models) == {"temperature", "pressure", "humidity"}
+    report = scoring_plan.read_report(spark, out)
+    expected = jobs.weather_report(spark, sf_small)
+    assert diff(rows_of_spark(report), rows_of_spark(expected)) == ""
+    lines = spark.read.text(out.lines).select("value")
+    assert diff(rows_of_spark(lines), rows_of_spark(report.select("line"))) == ""
+    rejected = spark.read.parquet(out.rejected)
+    assert diff(rows_of_spark(rejected),
+                rows_of_spark(jobs.request_validation(spark, sf_small))) == ""
