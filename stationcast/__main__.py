@@ -1,6 +1,6 @@
 """Run one named job from the command line and write its result.
 
-    spark-submit --py-files stationcast.zip -m stationcast JOB BASE_DIR OUT_DIR
+    spark-submit --py-files stationcast.zip stationcast/__main__.py JOB BASE_DIR OUT_DIR
 
 (or ``python -m stationcast ...`` for a local run). BASE_DIR holds the
 input tables as ``{table}.parquet``; the job's result is written as
