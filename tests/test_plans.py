@@ -18,7 +18,7 @@ def plan_text(df) -> str:
     return text.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["all_observations", "weather_report", "line_quarantine",
+@pytest.mark.parametrize("name", ["all_observations", "format_report", "line_quarantine",
                                   "station_coverage", "fetch_plan", "observation_scan",
                                   "prediction_grid", "monthly_means", "request_features"])
 def test_no_python_in_plan(spark, sf_small, name):
@@ -35,7 +35,7 @@ def test_observation_plan_shape(spark, sf_small):
 
 
 def test_scoring_does_not_shuffle_requests_beyond_dedup(spark, sf_small):
-    text = plan_text(jobs.weather_report(spark, sf_small))
+    text = plan_text(jobs.format_report(spark, sf_small))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
 
