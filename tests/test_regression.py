@@ -131,3 +131,19 @@ def test_gradient_fit_matches_row_by_row_descent(spark, sf_small):
         np.testing.assert_allclose([r[f"w_{f}"] for f in FEATURES] + [r["intercept"]], w,
                                    rtol=1e-7, atol=1e-7)
         assert r["rmse"] == pytest.approx(rmse, rel=1e-7)
+
+
+def test_spark_ml_pipelines_agree_with_the_moments_solve(spark, obs, scratch):
+    from pyspark.ml import PipelineModel
+
+    from stationcast.operators import ml_models
+    fast = rg.fit_linear_models(obs)
+    pipelines = ml_models.fit_pipelines(obs)
+    assert set(pipelines) == set(fast)
+    for measure, pipeline in pipelines.items():
+        path = f"{scratch}/{measure}"
+        pipeline.write().overwrite().save(path)
+        loaded = ml_models.to_linear_model(measure, PipelineModel.load(path))
+        np.testing.assert_allclose([loaded.intercept, *loaded.weights],
+                                   [fast[measure].intercept, *fast[measure].weights],
+                                   rtol=1e-6, atol=1e-9)
