@@ -22,6 +22,8 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     plans a shuffle (sort-merge) join, which adaptive execution may still
     turn into a broadcast at run time.
     """
-    counted = bound if bound is not None else dim
-    n = counted.limit(max_rows + 1).count()
+    if bound is not None:
+        n = bound.count()
+    else:
+        n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
