@@ -38,14 +38,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     named = spark.conf.get("spark.checkpoint.dir", None)
-    if not spark.sparkContext.getCheckpointDir():
-        if named:
-            spark.sparkContext.setCheckpointDir(named)
-        elif checkpoint_dir:
-            spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    _context_checkpoint_dir(spark, set_to=named or checkpoint_dir)
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession, set_to: str | None = None) -> str | None:
+    """The SparkContext's checkpoint folder (set it first when ``set_to`` is
+    given and none is set); None on sessions without a local context, such
+    as Spark Connect, where the server owns the folder."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return None
+    if set_to and not context.getCheckpointDir():
+        context.setCheckpointDir(set_to)
+    return context.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -55,10 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(named)
+        _context_checkpoint_dir(spark, set_to=named)
         return named.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if not current:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
