@@ -146,30 +146,44 @@ def measure_observations(daily_lines: DataFrame, stations: DataFrame, name: str)
     return all_observations(daily_lines, stations, measures=measure)
 
 
-def line_quarantine(daily_lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every current line that yields no observation, with the first reason:
-    not_data, short, unknown_station, bad_month, incomplete."""
-    lines = current_lines(daily_lines)
-    fields = split_all(F.col("line"))
-    dim = stations.select("station_id", F.lit(True).alias("known"))
-    typed = (lines
-             .withColumn("fields", fields)
+def classify_lines(current: DataFrame, stations: DataFrame) -> DataFrame:
+    """Parse every current line once and attach station geography (left
+    join) and ``reason``: null for a line that yields observations, else the
+    first of not_data, short, unknown_station, bad_month, incomplete.
+
+    Observations (``unpivot_observations`` on the rows without a reason)
+    and the quarantine (the rows with one) can both be taken from this one
+    frame, so a job that writes both reads and shuffles the lines once.
+    """
+    fields = F.col("fields")
+    date_text = F.get(fields, DATE_FIELD)
+    typed = (current
+             .withColumn("fields", split_all(F.col("line")))
              .select("file_path", "line_no", "line",
                      is_data_line(F.col("line")).alias("data"),
-                     (F.size("fields") >= DATA_LINE_MIN_FIELDS).alias("wide"),
+                     (F.size(fields) >= DATA_LINE_MIN_FIELDS).alias("wide"),
                      station_id_from_path(F.col("file_path")).alias("station_id"),
-                     month_of_date_text(F.get(F.col("fields"), DATE_FIELD)).alias("month"),
-                     *[decimal_or_null(F.get(F.col("fields"), idx)).alias(name)
+                     date_of_text(date_text).alias("obs_date"),
+                     month_of_date_text(date_text).alias("month"),
+                     *[decimal_or_null(F.get(fields, idx)).alias(name)
                        for name, idx in READING_FIELDS.items()])
              .transform(finite_readings)
-             .join(dim, "station_id", "left"))
+             .join(stations.select("station_id", "latitude", "longitude", "altitude"),
+                   "station_id", "left"))
     any_complete = F.lit(False)
     for m in MEASURES:
         any_complete = any_complete | is_complete(m)
     reason = (F.when(~F.col("data"), "not_data")
               .when(~F.col("wide"), "short")
-              .when(F.col("known").isNull(), "unknown_station")
+              .when(F.col("latitude").isNull(), "unknown_station")
               .when(F.col("month").isNull() | (F.col("month") < 1), "bad_month")
               .when(~any_complete, "incomplete"))
-    return (typed.select("file_path", "line_no", "line", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    return typed.withColumn("reason", reason)
+
+
+def line_quarantine(daily_lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every current line that yields no observation, with the first reason:
+    not_data, short, unknown_station, bad_month, incomplete."""
+    return (classify_lines(current_lines(daily_lines), stations)
+            .filter(F.col("reason").isNotNull())
+            .select("file_path", "line_no", "line", "reason"))

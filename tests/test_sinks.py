@@ -51,6 +51,10 @@ def test_preprocess_rebuild_replaces_everything(spark, sf_small, scratch):
     first = cleaning.read_observations(spark, out.observations)
     expected = rows_of_spark(jobs.all_observations(spark, sf_small))
     assert diff(rows_of_spark(first), expected) == ""
+    assert diff(rows_of_spark(spark.read.parquet(out.quarantine)),
+                rows_of_spark(jobs.line_quarantine(spark, sf_small))) == ""
+    assert diff(rows_of_spark(spark.read.parquet(out.station_quarantine)),
+                rows_of_spark(jobs.station_quarantine(spark, sf_small))) == ""
     # A second run on a smaller input removes what is no longer produced.
     out = cleaning.preprocess(lines.filter("file_path NOT LIKE '1/%'"), stations_list, scratch)
     again = cleaning.read_observations(spark, out.observations)
