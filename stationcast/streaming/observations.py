@@ -7,6 +7,9 @@ are always recomputed from all of its landed lines, the latest fetch of a
 file replaces earlier ones whatever order the fetches arrive in, a fetch
 older than one already applied changes nothing, and repeated rows count
 once. Each month's output is replaced by a dynamic partition overwrite.
+
+The landing table only grows (one folder per month and batch); keeping it
+compact is an operational task outside the stream.
 """
 
 from __future__ import annotations
