@@ -80,6 +80,10 @@ def station_quarantine(spark, base_dir):
     return station_src.station_quarantine(tables.station_list(spark, base_dir))
 
 
+def station_relocations(spark, base_dir):
+    return station_src.station_relocations(tables.station_list(spark, base_dir))
+
+
 # ------------------------------------------------------- fetches, files
 
 def source_manifest(spark, base_dir):

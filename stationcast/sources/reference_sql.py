@@ -301,3 +301,19 @@ SELECT max(station_id) AS station_id, max(yyyymm) AS yyyymm, file_path,
 FROM f JOIN firsts USING (file_path)
 GROUP BY file_path
 """
+
+STATION_RELOCATIONS_SQL = f"""WITH {STATION_LINES_CTE},
+v AS (
+  SELECT k.station_id, k.latitude, k.longitude, k.altitude,
+         c.latitude AS cur_lat, c.longitude AS cur_lon, c.altitude AS cur_alt
+  FROM sl_kind k JOIN sl_current c USING (station_id)
+  WHERE k.kind = 'valid'
+)
+SELECT station_id, count(*) AS n_versions,
+       max(2 * 6371.0 * asin(least(1.0, sqrt(
+         pow(sin(radians(cur_lat - latitude) / 2), 2)
+         + cos(radians(latitude)) * cos(radians(cur_lat))
+           * pow(sin(radians(cur_lon - longitude) / 2), 2))))) AS max_move_km,
+       max(abs(altitude - cur_alt)) AS max_altitude_change
+FROM v GROUP BY station_id HAVING count(*) >= 2
+"""

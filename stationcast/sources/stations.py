@@ -82,3 +82,33 @@ def station_quarantine(station_list: DataFrame) -> DataFrame:
                   .filter(F.col("line_no") != F.col("current_line_no"))
                   .select("line_no", "line", F.lit("superseded").alias("reason")))
     return rejected.unionByName(superseded)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _haversine_km(lat1, lon1, lat2, lon2):
+    """Great-circle distance in km between two points given in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    a = (F.pow(F.sin(dlat / 2), 2)
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def station_relocations(station_list: DataFrame) -> DataFrame:
+    """Stations listed more than once with valid lines: how many versions,
+    and how far the earlier versions lie from the current one (largest
+    great-circle move in km and largest altitude change in metres)."""
+    valid = parse_station_lines(station_list).filter(F.col("kind") == "valid")
+    current = current_station_lines(station_list).select(
+        "station_id", F.col("latitude").alias("cur_lat"), F.col("longitude").alias("cur_lon"),
+        F.col("altitude").alias("cur_alt"))
+    move = _haversine_km(F.col("latitude"), F.col("longitude"), F.col("cur_lat"),
+                         F.col("cur_lon"))
+    return (valid.join(current, "station_id")
+            .groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("n_versions"),
+                 F.max(move).alias("max_move_km"),
+                 F.max(F.abs(F.col("altitude") - F.col("cur_alt"))).alias("max_altitude_change"))
+            .filter(F.col("n_versions") >= 2))

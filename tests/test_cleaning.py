@@ -151,3 +151,13 @@ def test_revision_diff_lists_changed_days(spark):
     got = {(r["day"], r["previous_line"] is None, r["current_line"] is None)
            for r in raw_lines.station_revision_diff(lines_frame(spark, rows)).collect()}
     assert got == {("2020-03-8", False, False), ("2020-03-9", True, False)}
+
+
+def test_station_relocations(spark):
+    # Made-up list: station 1 moved about 1.1 km and 1 m, station 2 listed once.
+    rows = [(1, "1 2124 Sydney -33.87 151.21 55"), (2, "2 0001 Other -30.0 150.0 10"),
+            (3, "# note"), (4, "1 2124 Sydney -33.88 151.21 56")]
+    got = st.station_relocations(spark.createDataFrame(rows, STATION_LIST)).collect()
+    assert [(r["station_id"], r["n_versions"], r["max_altitude_change"]) for r in got] == \
+        [(1, 2, 1)]
+    assert got[0]["max_move_km"] == pytest.approx(1.112, abs=0.002)
