@@ -16,8 +16,10 @@ from __future__ import annotations
 import heapq
 import re
 from functools import reduce
+from itertools import compress
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,16 @@ class _Block:
                     yield self.ids[item], covered, len(words), len(tiles)
 
 
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[Broadcast]:
+    """The benchmark's items in blocks of about ``block_chars`` characters."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = int(size // block_chars) + 1
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    share = benchmark.sparkSession.sparkContext.broadcast
+    return [share([(r.item_id, r.text) for r in items.where(number == k).collect()]) for k in range(count)]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                       min_coverage: float = MIN_COVERAGE,
                       block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -142,17 +154,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int = MI
     that are null or hold no words match nothing; items shorter than
     ``min_match`` words match as a whole. Repeated rows are matched each.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(size // block_chars) + 1
     texts = text_rows(docs)
 
-    def against(number: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        held = docs.sparkSession.sparkContext.broadcast([(r.item_id, r.text) for r in chosen.collect()])
-
+    def against(items: Broadcast) -> DataFrame:
         def make():
-            block = _Block(held.value, min_match)
+            block = _Block(items.value, min_match)
 
             def match(rows: dict) -> dict:
                 found = [(doc_id, *m) for doc_id, text in zip(rows["doc_id"], rows["text"])
@@ -164,5 +170,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int = MI
         return map_pieces(texts, "doc_id long, item_id long, matched_words long, item_words long, "
                           "n_tiles long", make)
 
-    found = reduce(DataFrame.unionByName, (against(k) for k in range(blocks)))
+    found = reduce(DataFrame.unionByName, map(against, _blocks(benchmark, block_chars)))
     return found.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
+                      min_coverage: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` whose text covers no benchmark item, all columns kept."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+
+    def pass_by(left: DataFrame, items: Broadcast) -> DataFrame:
+        def make():
+            block = _Block(items.value, min_match)
+
+            def clean(rows: dict) -> dict:
+                keep = [not text or next(block.matches(text, min_coverage), None) is None
+                        for text in rows["text"]]
+                return {name: list(compress(values, keep)) for name, values in rows.items()}
+            return clean
+
+        return map_pieces(left, fields, make)
+
+    return reduce(pass_by, _blocks(benchmark, block_chars), docs)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import map_pieces, stored, text_rows
+from stationcast.llm.batches import free_name, map_pieces, stored, text_rows
 from stationcast.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -53,13 +53,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS, seed: int = SEED)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, for every row."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed long."""
     def make():
         def mark(rows: dict) -> dict:
             found = np.array([fingerprint(t, shingle_words) for t in rows["text"]], np.uint64)
-            return {"doc_id": rows["doc_id"], "bits": found.view(np.int64)}
+            return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "bits": found.view(np.int64)}
         return mark
-    return map_pieces(text_rows(docs), "doc_id long, bits long", make)
+    return map_pieces(text_rows(docs).withColumn("text_hash", F.xxhash64("text")),
+                      "doc_id long, text_hash long, bits long", make)
 
 
 class VantageTree:
@@ -148,9 +149,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """Group ``docs`` (doc_id, text) whose fingerprints link within ``max_bits``.
 
     Returns one row for each input row: doc_id, fingerprint (16 hexadecimal
-    digits) and component_id, the smallest id in its group. Null and empty
-    texts share fingerprint zero and link like any other. A group whose rows
-    have no id has a null component_id.
+    digits), component_id (the smallest id in its group), group_key (one number
+    for each group) and text_hash. Null and empty texts share fingerprint zero
+    and link like any other. A group whose rows have no id has a null
+    component_id.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     marks = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "marks")
@@ -158,6 +160,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     grouped = (marks.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
                .withColumn("component", F.coalesce("component", "bits")))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(grouped.join(lowest, "component").select("bits", "component_id"), "groups")
+    named = stored(grouped.join(lowest, "component").select("bits", "component_id", "component"),
+                   "groups")
     return marked.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id",
+        F.col("component").alias("group_key"), "text_hash")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                      max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that of the smallest id.
+
+    Rows without an id stay only where a group has no other. All columns are kept.
+    """
+    chosen = (near_duplicates(docs, shingle_words, max_bits).groupBy("group_key")
+              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("row")))
+    doc_id, text_hash = free_name(docs, "kept_id"), free_name(docs, "kept_hash")
+    keep = chosen.select(F.col("row.doc_id").alias(doc_id), F.col("row.text_hash").alias(text_hash))
+    return (docs.join(keep, [F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)),
+                             F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(text_hash)])
+            .dropDuplicates([doc_id, text_hash]).select(*docs.columns))
