@@ -11,8 +11,9 @@ under the same anchor can be equal, and neighbouring windows mostly share one.
   ``length`` bytes. There, the previous and the next position with the same
   prefix are an earlier and a later match of at least ``length`` bytes.
 
-Anchors with more surroundings than one task should hold are settled by hashes
-of their windows instead, which Spark counts.
+Surroundings of one anchor that are too many for one such sort are compared by
+hashes of their windows: within a task while it can hold them, else Spark counts
+the hashes.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from stationcast.llm.batches import map_pieces, stored, text_rows
 
 LENGTH = 400
 ANCHOR = 48
-#: Anchors with more occurrences than this are settled by counted hashes.
-MOST_TOGETHER = 2_500
+#: Surroundings of one anchor that a task holds, about 10 MB of them. Anchors
+#: with more are settled by hashes that Spark counts.
+MOST_TOGETHER = 20_000
 _BLOCK = 1 << 21
 _SEGMENT = 1 << 23
 
@@ -135,6 +137,10 @@ def repeated_windows(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     return earlier_match[valid], later_match[valid]
 
 
+def _window_hashes(text: bytes, length: int) -> np.ndarray:
+    return _Hashes(np.frombuffer(text, np.uint8)).all(length).view(np.int64)
+
+
 def _runs(flags: np.ndarray) -> np.ndarray:
     """First and last index of each run of true flags."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
@@ -151,9 +157,15 @@ def _settle(group: pa.Table, length: int) -> pa.Table:
     block: list[tuple[int, bytes]] = []
 
     def settle_block() -> None:
-        earlier, later = repeated_windows([text for _, text in block], length)
-        ends = np.cumsum([len(text) - length + 1 for _, text in block])
-        flags.update(zip(block, np.split(earlier | later, ends[:-1])))
+        texts = [text for _, text in block]
+        if sum(map(len, texts)) <= _BLOCK:
+            earlier, later = repeated_windows(texts, length)
+            found = earlier | later
+        else:
+            _, which, times = np.unique(np.concatenate([_window_hashes(t, length) for t in texts]),
+                                        return_inverse=True, return_counts=True)
+            found = times[which] > 1
+        flags.update(zip(block, np.split(found, np.cumsum([len(t) - length + 1 for t in texts])[:-1])))
         block.clear()
 
     # Equal windows share an anchor, so a block holds all surroundings of its anchors.
@@ -235,7 +247,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         def hashes(rows: dict) -> dict:
             made = {name: [] for name in ("doc_id", "tag", "first", "hash")}
             for doc_id, tag, first, text in zip(*(rows[c] for c in ("doc_id", "tag", "first", "around"))):
-                found = _Hashes(np.frombuffer(text, np.uint8)).all(length).view(np.int64)
+                found = _window_hashes(text, length)
                 made["doc_id"] += [doc_id] * len(found)
                 made["tag"].append(np.full(len(found), tag))
                 made["first"].append(first + np.arange(len(found)))
