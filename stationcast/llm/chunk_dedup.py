@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import free_name, map_pieces
 
-REACH = 3
+REACH = 2
 MIN_WORDS = 25
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)

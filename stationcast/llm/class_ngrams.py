@@ -136,7 +136,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
             table[old] -= right
             table[:, old] -= left
             table[old, old] -= itself
-            rows, columns = table.sum(1), table.sum(0)
+            # Tokens of each class without the unit, whose neighbours stay.
+            rows, columns = table.sum(1) + left, table.sum(0) + right
             both = f(table)
             gain = (f(table + right) - both).sum(1) + (f(table + left[:, None]) - both).sum(0)
             corner = table[diagonal, diagonal]
