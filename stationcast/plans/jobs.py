@@ -443,8 +443,7 @@ def stream_condition_counts(spark, base_dir):
     root = scratch_path(spark, "condition-count-stream")
     stations = _stations(spark, base_dir)
     stream = read_table_stream(spark, base_dir, "score_requests")
-    counts_q, late_q = score_stream.start_condition_count_streams(
+    query = score_stream.start_condition_count_stream(
         stream, stations, _models(spark, base_dir, stations), root, ZONE)
-    counts_q.awaitTermination()
-    late_q.awaitTermination()
+    query.awaitTermination()
     return score_stream.read_condition_counts(spark, root)

@@ -1,11 +1,14 @@
 """Score requests as they arrive.
 
-Models are fitted beforehand and stay fixed; their coefficients are
-literals in the streaming plan and the station dimension is the static side
-of a stream-static join (broadcast when the caller marks it with
-``broadcast_if_small``), so scoring itself is stateless.
-The only state is the de-duplication of repeated deliveries, bounded by a
-watermark.
+Models are fitted beforehand and stay fixed; their coefficients are literals
+in the plan and the station dimension is joined to every micro-batch
+(broadcast when the caller marks it with ``broadcast_if_small``).
+
+A request may be delivered more than once, and after any delay. Copies share
+their arrival time, so each batch records its request ids by arrival date and
+leaves out those that an earlier batch recorded for the same dates. Nothing
+depends on the order of arrival and no request is ever too old to be seen.
+Every batch writes folders of its own, so a replayed batch replaces its output.
 """
 
 from __future__ import annotations
@@ -14,14 +17,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.operators.regression import LinearModel
 from stationcast.operators.scoring import add_local_time, score
 
-# Copies of a request arrive close together in received_at order; the
-# de-duplication state of a request is kept this long behind the latest
-# arrival seen.
-DEFAULT_DEDUP_DELAY = "1 day"
+SEEN_SCHEMA = "request_id long, batch long, arrival_date date"
+
+
+def _first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's requests, once each, that no earlier batch had."""
+    arrival = F.to_date(F.coalesce("received_at", F.lit(0).cast("timestamp")))
+    once = batch.dropDuplicates(["request_id"]).withColumn("arrival_date", arrival)
+    (once.select("request_id", "arrival_date").write.mode("overwrite").partitionBy("arrival_date")
+     .parquet(f"{seen}/batch={int(batch_id)}"))
+    dates = [r.arrival_date for r in once.select("arrival_date").distinct().collect()]
+    if not dates:
+        return once
+    earlier = (batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen)
+               .where((F.col("batch") < int(batch_id)) & F.col("arrival_date").isin(dates)))
+    return once.join(earlier, ["request_id", "arrival_date"], "left_anti")
+
+
+def _start(requests: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 @dataclass(frozen=True)
@@ -40,55 +60,49 @@ class ReportStreamPaths:
     def rejected(self) -> str:
         return f"{self.root}/rejected"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _scored_stream(requests: DataFrame, stations: DataFrame, models: dict[str, LinearModel],
-                   zone: str, dedup_delay: str) -> DataFrame:
+def _write_batch(stations: DataFrame, paths: ReportStreamPaths, models: dict[str, LinearModel],
+                 zone: str):
     dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
-    deduped = (requests.withWatermark("received_at", dedup_delay)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-    joined = deduped.join(dim, "station_id", "left")
     reason = (F.when(F.col("ts").isNull(), "no_time")
               .when(F.col("latitude").isNull(), "unknown_station"))
-    return joined.withColumn("reason", reason)
 
-
-def _write_batch(paths: ReportStreamPaths, models: dict[str, LinearModel], zone: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch={int(batch_id)}"
         batch = batch.persist()
+        new = (_first_deliveries(batch, batch_id, paths.seen).join(dim, "station_id", "left")
+               .withColumn("reason", reason).persist())
         try:
-            folder = f"batch={int(batch_id)}"
-            valid = add_local_time(batch.filter(F.col("reason").isNull()), zone)
-            scored = score(valid, models).select(
-                "request_id", "station_id", "ts", "temperature", "pressure", "humidity",
-                "condition", "line").persist()
-            scored.write.mode("overwrite").parquet(f"{paths.report}/{folder}")
-            scored.select(F.col("line").alias("value")).write.mode("overwrite").text(
-                f"{paths.lines}/{folder}")
-            (batch.filter(F.col("reason").isNotNull())
+            scored = score(add_local_time(new.filter(F.col("reason").isNull()), zone), models)
+            scored.select("request_id", "station_id", "ts", "temperature", "pressure", "humidity",
+                          "condition", "line").write.mode("overwrite").parquet(f"{paths.report}/{folder}")
+            (batch.sparkSession.read.parquet(f"{paths.report}/{folder}")
+             .select(F.col("line").alias("value")).write.mode("overwrite").text(f"{paths.lines}/{folder}"))
+            (new.filter(F.col("reason").isNotNull())
              .select("request_id", "station_id", "ts", "received_at", "reason")
              .write.mode("overwrite").parquet(f"{paths.rejected}/{folder}"))
-            scored.unpersist()
         finally:
+            new.unpersist()
             batch.unpersist()
     return apply
 
 
 def start_report_stream(requests: DataFrame, stations: DataFrame,
                         models: dict[str, LinearModel], root: str, zone: str = "UTC",
-                        dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True):
+                        available_now: bool = True) -> StreamingQuery:
     """Start scoring a streaming DataFrame of requests. Report records and
     text lines, and the rejected requests with their reason, are written
     per micro-batch below ``root``."""
     paths = ReportStreamPaths(root)
-    stream = _scored_stream(requests, stations, models, zone, dedup_delay)
-    writer = (stream.writeStream.foreachBatch(_write_batch(paths, models, zone))
-              .option("checkpointLocation", paths.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(requests, _write_batch(stations, paths, models, zone), paths.checkpoint, available_now)
 
 
 def read_stream_report(spark, root: str) -> DataFrame:
@@ -116,81 +130,58 @@ class CountStreamPaths:
         return f"{self.root}/late"
 
     @property
-    def counts_checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint_counts"
+    def seen(self) -> str:
+        return f"{self.root}/seen"
 
     @property
-    def late_checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint_late"
-
-
-def _labelled_stream(requests: DataFrame, stations: DataFrame, models: dict[str, LinearModel],
-                     zone: str, lateness_hours: int, window: str,
-                     arrival_watermark: str | None = None) -> DataFrame:
-    """Valid, de-duplicated requests with their condition, hour window and
-    lateness flag.
-
-    For counting, the watermark is on ts and trails the latest ts by the
-    lateness limit plus the window and one hour of slack: a request still on
-    time is never dropped by it, and a window's state is released once no
-    on-time request can reach it. For the side output of late requests
-    (``arrival_watermark`` set) the watermark is on received_at instead, so
-    requests that arrive long after their window are still seen.
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+
+def start_condition_count_stream(requests: DataFrame, stations: DataFrame,
+                                 models: dict[str, LinearModel], root: str,
+                                 zone: str = "UTC", lateness_hours: int = 24,
+                                 window: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Count valid requests per window of ``ts``, station and condition.
+
+    Each batch adds its counts of requests that arrived within
+    ``lateness_hours`` of their window's end, and writes later ones to a side
+    output. Whether a request is late depends on its own times alone.
     """
-    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
-    present = requests.filter(F.col("ts").isNotNull())
-    if arrival_watermark:
-        watermarked = present.withWatermark("received_at", arrival_watermark)
-    else:
-        watermarked = present.withWatermark("ts", f"{lateness_hours + 2} hours")
-    deduped = watermarked.dropDuplicatesWithinWatermark(["request_id"])
-    valid = add_local_time(deduped.join(dim, "station_id"), zone)
-    scored = score(valid, models)
-    win = F.window("ts", window)
-    deadline = win.end + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    return (scored.withColumn("window", win)
-            .withColumn("late", F.col("received_at") > deadline))
-
-
-def start_condition_count_streams(requests: DataFrame, stations: DataFrame,
-                                  models: dict[str, LinearModel], root: str,
-                                  zone: str = "UTC", lateness_hours: int = 24,
-                                  window: str = "1 hour", available_now: bool = True):
-    """Two queries over the same request stream: the windowed counts of
-    on-time requests (update mode; a window's state is dropped, i.e. the
-    window is final, once the watermark passes its lateness limit), and the
-    side output of late requests. Returns both StreamingQuery objects."""
     paths = CountStreamPaths(root)
-    labelled = _labelled_stream(requests, stations, models, zone, lateness_hours, window)
-    arrivals = _labelled_stream(requests, stations, models, zone, lateness_hours, window,
-                                arrival_watermark=DEFAULT_DEDUP_DELAY)
-    counts = (labelled.filter(~F.col("late"))
-              .groupBy("window", "station_id", "condition")
-              .agg(F.count(F.lit(1)).alias("n_requests")))
-
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").alias("window_start"), "station_id", "condition",
-                      "n_requests")
-         .write.mode("overwrite").parquet(f"{paths.counts}/batch={int(batch_id)}"))
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("request_id", "station_id", "ts", "received_at",
-                      F.col("window.start").alias("window_start"))
-         .write.mode("overwrite").parquet(f"{paths.late}/batch={int(batch_id)}"))
-
-    q1 = (counts.writeStream.outputMode("update").foreachBatch(write_counts)
-          .option("checkpointLocation", paths.counts_checkpoint))
-    q2 = (arrivals.filter(F.col("late")).writeStream.foreachBatch(write_late)
-          .option("checkpointLocation", paths.late_checkpoint))
-    if available_now:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    return q1.start(), q2.start()
-
-
-def read_condition_counts(spark, root: str) -> DataFrame:
-    """The latest count of each (window, station, condition): update mode
-    emits a key's full count whenever it changes, so the row of the latest
-    batch is the current one."""
-    snaps = spark.read.parquet(CountStreamPaths(root).counts)
-    return (snaps.groupBy("window_start", "station_id", "condition")
-            .agg(F.max_by("n_requests", "batch").alias("n_requests")))
+    dim = stations.select("station_id", "name", "latitude", "longitude", "altitude")
+    span = F.window("ts", window)
+    late = F.col("received_at") > span.end + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch={int(batch_id)}"
+        batch = batch.persist()
+        present = _first_deliveries(batch, batch_id, paths.seen).filter(F.col("ts").isNotNull())
+        new = (score(add_local_time(present.join(dim, "station_id"), zone), models)
+               .select("request_id", "station_id", "ts", "received_at", "condition",
+                       span.start.alias("window_start"), span.end.alias("window_end"), late.alias("late"))
+               .persist())
+        try:
+            (new.filter(~F.coalesce("late", F.lit(False)))
+             .groupBy("window_start", "window_end", "station_id", "condition")
+             .agg(F.count(F.lit(1)).alias("n_requests"))
+             .write.mode("overwrite").parquet(f"{paths.counts}/{folder}"))
+            (new.filter("late").select("request_id", "station_id", "ts", "received_at", "window_start")
+             .write.mode("overwrite").parquet(f"{paths.late}/{folder}"))
+        finally:
+            new.unpersist()
+            batch.unpersist()
+
+    return _start(requests, apply, paths.checkpoint, available_now)
+
+
+def read_condition_counts(spark, root: str, final_at=None, lateness_hours: int = 24) -> DataFrame:
+    """Counts over all batches so far. With ``final_at``, a time up to which all
+    arrivals have been streamed, only windows past their lateness limit by then:
+    their counts can't change any more."""
+    counts = spark.read.parquet(CountStreamPaths(root).counts)
+    if final_at is not None:
+        limit = F.col("window_end") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        counts = counts.where(limit < F.lit(final_at))
+    return (counts.groupBy("window_start", "station_id", "condition")
+            .agg(F.sum("n_requests").alias("n_requests")))

@@ -122,3 +122,23 @@ def test_scoring_job_writes_report_lines_and_rejects(spark, sf_small, scratch):
     rejected = spark.read.parquet(out.rejected)
     assert diff(rows_of_spark(rejected),
                 rows_of_spark(jobs.request_validation(spark, sf_small))) == ""
+
+
+def test_extreme_readings_are_written_in_full(spark):
+    from pyspark.sql import functions as F
+
+    from stationcast.functions.formatting import rounded_text, shortest_decimal
+    values = [1e25, -1.5e20, 1.2345678e7, 1e-20, -2.5e-7, 8.0, 0.0, 1.7976931348623157e308]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", shortest_decimal(F.col("x")), rounded_text(F.col("x"), 2)).collect()
+    for value, text, rounded in rows:
+        assert float(text) == value and "E" not in text and "." in text
+        assert len(rounded.split(".")[1]) == 2 and abs(float(rounded) - value) <= 0.005
+
+
+def test_observations_that_became_empty_are_read(spark, scratch):
+    from stationcast.plans.cleaning import OBSERVATION_SCHEMA, read_observations
+    from stationcast.plans.writers import write_partitioned
+    write_partitioned(spark.createDataFrame([], OBSERVATION_SCHEMA), f"{scratch}/obs",
+                      ["measure", "station_id"])
+    assert read_observations(spark, f"{scratch}/obs").count() == 0

@@ -96,7 +96,8 @@ def test_condition_counts_follow_the_lateness_rule(spark, scratch):
         delay = timedelta(hours=rng.uniform(24, 60)) if late else timedelta(seconds=30)
         rows.append({"request_id": i, "station_id": 1, "ts": ts, "received_at": ts + delay})
     rows += rows[::15]
-    rows.sort(key=lambda r: r["received_at"])
+    # Files arrive in any order.
+    rng.shuffle(rows)
     source = os.path.join(scratch, "in")
     os.makedirs(source)
     schema = pa.schema([("request_id", pa.int64()), ("station_id", pa.int64()),
@@ -114,11 +115,10 @@ def test_condition_counts_follow_the_lateness_rule(spark, scratch):
               "pressure": LinearModel("pressure", 1000.0, zero),
               "humidity": LinearModel("humidity", 20.0, zero)}
     root = os.path.join(scratch, "out")
-    q1, q2 = score_stream.start_condition_count_streams(
+    q = score_stream.start_condition_count_stream(
         read_table_stream(spark, source, "score_requests", files_per_trigger=1),
         stations, models, root, "UTC")
-    q1.awaitTermination()
-    q2.awaitTermination()
+    q.awaitTermination()
     got = {(r["window_start"].replace(tzinfo=None), r["condition"]): r["n_requests"]
            for r in score_stream.read_condition_counts(spark, root).collect()}
     expected: dict = {}
@@ -177,3 +177,29 @@ def test_replayed_cleaning_batch_changes_nothing(spark, sf_small, scratch):
     once = rows_of_spark(obs_stream.read_stream_observations(spark, paths.root))
     apply(lines, 0)
     assert diff(rows_of_spark(obs_stream.read_stream_observations(spark, paths.root)), once) == ""
+
+
+def test_streams_read_a_folder_of_part_files_in_any_order(spark, sf_small, scratch):
+    table = pq.read_table(os.path.join(sf_small, "score_requests.parquet"))
+    parts = os.path.join(scratch, "in", "score_requests.parquet")
+    os.makedirs(parts)
+    # The newest requests come first, so most of the table is an old backlog.
+    paths = write_chunks(table, parts, "part", "received_at", 4, repeat_every=10)
+    for age, path in enumerate(paths):
+        os.utime(path, (1_600_000_000 - age, 1_600_000_000 - age))
+    source = os.path.join(scratch, "in")
+    stations, models = jobs.station_scan(spark, sf_small), jobs._models(spark, sf_small)
+    stream = lambda: read_table_stream(spark, source, "score_requests", files_per_trigger=1)
+    score_stream.start_report_stream(stream(), stations, models, f"{scratch}/report",
+                                     jobs.ZONE).awaitTermination()
+    got = score_stream.read_stream_report(spark, f"{scratch}/report")
+    assert diff(rows_of_spark(got), rows_of_spark(jobs.weather_report(spark, sf_small))) == ""
+    score_stream.start_condition_count_stream(stream(), stations, models, f"{scratch}/counts",
+                                              jobs.ZONE).awaitTermination()
+    counts = score_stream.read_condition_counts(spark, f"{scratch}/counts")
+    columns = ["window_start", "station_id", "condition", "n_requests"]
+    assert diff(rows_of_spark(counts.select(columns)),
+                rows_of_spark(jobs.stream_condition_counts(spark, sf_small).select(columns))) == ""
+    early = score_stream.read_condition_counts(spark, f"{scratch}/counts",
+                                               final_at=datetime(2016, 9, 1, tzinfo=timezone.utc))
+    assert 0 < early.count() < counts.count()
