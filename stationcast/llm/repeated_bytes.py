@@ -211,8 +211,9 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     runs = stored(map_pieces(long_texts, "doc_id long, tag long, first long, last long, anchor long, "
                              "around long", make_runs), "runs")
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
-                                          F.max("around").alias("high")).where("n > 1"))
+    # Stored, so that Spark can split the join where one anchor has a large share of the runs.
+    anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
+                                                F.max("around").alias("high")).where("n > 1"), "anchors")
     shared = stored(runs.join(anchors, "anchor").select(
         "doc_id", "tag", "first", "last", "anchor", "n", (F.col("low") == F.col("high")).alias("equal")),
         "shared")
@@ -257,7 +258,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     windows = map_pieces(parts.where(F.col("n") > most_together).drop("n", "anchor"),
                          "doc_id long, tag long, first long, hash long", make_hashes)
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    twice = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "twice")
     counted = windows.join(twice, "hash").select("doc_id", "tag", "first", F.col("first").alias("last"))
     equal = shared.where("equal").select("doc_id", "tag", "first", "last")
     return equal.unionByName(settled).unionByName(counted)
