@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import free_name, map_pieces
+from stationcast.llm.batches import free_name, map_pieces, stored
 
 REACH = 2
 MIN_WORDS = 25
@@ -111,9 +111,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             return {"digest": np.concatenate(found), "owner": np.concatenate(owners)}
         return chunks
 
-    held = map_pieces(texts, "digest long, owner long", make)
-    shared = (held.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-              .where("first < last").select("digest", "first"))
+    held = stored(map_pieces(texts, "digest long, owner long", make), "chunks")
+    # Stored, so that Spark can split the join where one chunk has a large share of the rows.
+    shared = stored(held.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+                    .where("first < last").select("digest", "first"), "shared-chunks")
     earlier = (held.join(shared, "digest").where("owner > first")
                .groupBy("owner").agg(F.collect_set("digest").alias("digests")))
     key, list_column = free_name(docs, "owner"), free_name(docs, "digests")
