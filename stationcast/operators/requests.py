@@ -10,7 +10,9 @@ from pyspark.sql import Window
 
 from stationcast.functions.hashing import uniform_long
 from stationcast.functions.joins import DEFAULT_BROADCAST_ROWS
-from stationcast.operators.scoring import valid_requests
+from stationcast.operators.regression import LinearModel
+from stationcast.operators.scoring import (DEFAULT_ZONE, add_condition, add_local_time, add_predictions,
+                                           timed_requests)
 from stationcast.session import checkpoint_root
 
 
@@ -71,35 +73,47 @@ def request_table(stations: DataFrame, n: int, seed: int, as_of: datetime) -> Da
             .select("request_id", "station_id", F.timestamp_millis("ms").alias("ts")))
 
 
-def top_requested_stations(valid: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` stations with the most valid requests, ties by smaller id.
-    Counting is a partial aggregate, so a station with a large share of the
-    requests is combined before the shuffle; only ``k`` rows are ranked."""
-    counts = valid.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_requests"))
-    top = counts.orderBy(F.desc("n_requests"), "station_id").limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("n_requests"), "station_id")).cast("int"))
-    return (ranked.join(stations.select("station_id", "name"), "station_id", "left")
-            .select("rank", "station_id", "name", "n_requests"))
+def top_requested_stations(requests: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known stations with the most requests, ties by smaller id.
+    Requests are counted before they meet the stations, so a station with a
+    large share of them is combined before any shuffle; only ``k`` rows are
+    ranked."""
+    counts = requests.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_requests"))
+    top = (counts.join(stations.select("station_id", "name"), "station_id")
+           .orderBy(F.desc("n_requests"), "station_id").limit(k))
+    rank = F.row_number().over(Window.orderBy(F.desc("n_requests"), "station_id")).cast("int")
+    return top.select(rank.alias("rank"), "station_id", "name", "n_requests")
 
 
-def heavy_stations(valid: DataFrame, share: float = 0.01) -> DataFrame:
-    """Stations with more than ``share`` of all valid requests, with their
-    request counts.
+def heavy_stations(requests: DataFrame, share: float = 0.01,
+                   stations: DataFrame | None = None) -> DataFrame:
+    """Stations with more than ``share`` of all requests, with their request
+    counts. With ``stations``, requests of others are left out.
 
     The per-station count is a partial aggregate: each partition sends one
     row per station it saw, so the shuffle is bounded by stations times
     partitions whatever the skew, and the counts come out exact (an exact
-    count meets any approximation bound). The total is a scalar subquery.
+    count meets any approximation bound). The total is the sum of the counts.
     """
-    counts = valid.groupBy("station_id").agg(F.count(F.lit(1)).alias("approx_requests"))
-    total = valid.select(F.count(F.lit(1)).alias("n")).scalar()
+    counts = requests.groupBy("station_id").agg(F.count(F.lit(1)).alias("approx_requests"))
+    if stations is not None:
+        counts = counts.join(stations.select("station_id"), "station_id", "left_semi")
+    total = counts.select(F.sum("approx_requests").alias("n")).scalar()
     return counts.filter(F.col("approx_requests") > total * F.lit(share))
 
 
-def condition_counts(report: DataFrame) -> DataFrame:
-    return (report.groupBy("station_id", "condition")
-            .agg(F.count(F.lit(1)).alias("n_requests")))
+def condition_counts(requests: DataFrame, stations: DataFrame, models: dict[str, LinearModel],
+                     zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Valid requests per station and condition label.
+
+    A prediction depends on the station, local month and hour alone, so
+    requests are counted by these three first and each count is scored once.
+    """
+    counts = (add_local_time(timed_requests(requests), zone).groupBy("station_id", "month", "hour")
+              .agg(F.count(F.lit(1)).alias("n")))
+    dim = stations.select("station_id", "latitude", "longitude", "altitude")
+    return (add_condition(add_predictions(counts.join(dim, "station_id"), models))
+            .groupBy("station_id", "condition").agg(F.sum("n").alias("n_requests")))
 
 
 def prediction_range_check(report: DataFrame) -> DataFrame:
@@ -126,13 +140,14 @@ def request_arrival_delay(requests: DataFrame, stations: DataFrame,
     """
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
     q = F.percentile_approx(F.col("delay_s"), [0.5, 0.99], accuracy)
-    return (valid_requests(requests, stations)
+    return (timed_requests(requests)
             .select("station_id", delay.alias("delay_s"))
             .groupBy("station_id")
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.count(F.when(F.col("delay_s") > 3600, 1)).alias("n_late_hour"),
                  F.count(F.when(F.col("delay_s") > 86400, 1)).alias("n_late_day"),
                  q.alias("q"), F.max("delay_s").alias("max_delay_s"))
+            .join(stations.select("station_id"), "station_id", "left_semi")
             .select("station_id", "n_requests", "n_late_hour", "n_late_day",
                     F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p99_delay_s"),
                     "max_delay_s"))

@@ -27,6 +27,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def timed_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests that have a time, whether or not their station is known."""
+    return distinct_requests(requests).filter(F.col("ts").isNotNull())
+
+
 def classify_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Each distinct request with ``reason``: null when valid, else
     'no_time' or 'unknown_station', and the station's columns."""

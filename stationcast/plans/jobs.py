@@ -107,6 +107,10 @@ def fetch_latency(spark, base_dir):
     return fetches.fetch_latency(tables.fetch_log(spark, base_dir))
 
 
+def fetch_retry_plan(spark, base_dir):
+    return fetches.fetch_retry_plan(tables.fetch_log(spark, base_dir))
+
+
 def raw_scan(spark, base_dir):
     return raw_lines.raw_scan(tables.daily_lines(spark, base_dir))
 
@@ -393,15 +397,13 @@ def prediction_range_check(spark, base_dir):
 
 
 def condition_counts(spark, base_dir):
-    return requests.condition_counts(_report(spark, base_dir))
-
-
-def _valid_requests(spark, base_dir):
-    return scoring.valid_requests(_requests(spark, base_dir), _stations(spark, base_dir))
+    stations = _stations(spark, base_dir)
+    return requests.condition_counts(_requests(spark, base_dir), stations,
+                                     _models(spark, base_dir, stations), ZONE)
 
 
 def top_requested_stations(spark, base_dir):
-    return requests.top_requested_stations(_valid_requests(spark, base_dir),
+    return requests.top_requested_stations(scoring.timed_requests(_requests(spark, base_dir)),
                                            _stations(spark, base_dir))
 
 
@@ -410,7 +412,8 @@ def request_arrival_delay(spark, base_dir):
 
 
 def approx_top_stations(spark, base_dir):
-    return requests.heavy_stations(_valid_requests(spark, base_dir), 0.01)
+    return requests.heavy_stations(scoring.timed_requests(_requests(spark, base_dir)), 0.01,
+                                   _stations(spark, base_dir))
 
 
 def request_table(spark, base_dir):

@@ -155,3 +155,43 @@ def fetch_latency(fetch_log: DataFrame) -> DataFrame:
     hours = (F.unix_micros("first_complete_at") - F.unix_micros("month_end")) / F.lit(3.6e9)
     return per_file.select("station_id", "yyyymm", "file_path", "month_end", "first_complete_at",
                            hours.alias("latency_hours"), "failed_before", "partial_copies")
+
+
+def fetch_retry_plan(fetch_log: DataFrame, window_days: int = 365, revisit_days: int = 30) -> DataFrame:
+    """Files to fetch again, with the time of the next fetch.
+
+    A file is listed while its latest saved copy is at most ``window_days``
+    older than the log's last entry, and that copy is either partial (saved
+    before its month ended) or a revision of an earlier complete copy. Partial
+    files are due after the usual delay of their station's files: the median
+    time from a month's end to the first complete copy (that of all files for a
+    station without one, null if there is none). Revised files are due
+    ``revisit_days`` after their latest copy. ``n_failed`` counts the failed
+    attempts since that copy.
+    """
+    rows = fetch_log.withColumn("month_end", month_start_utc(F.col("yyyymm"), months_ahead=1))
+    saved = rows.filter("status = 200")
+    complete_at = F.when(F.col("fetched_at") >= F.col("month_end"), F.col("fetched_at"))
+    files = (saved.groupBy("file_path", "station_id", "yyyymm")
+             .agg(F.max("month_end").alias("month_end"), F.max("fetched_at").alias("last_fetched_at"),
+                  F.min(complete_at).alias("first_complete_at"))
+             .withColumn("delay", F.unix_micros("first_complete_at") - F.unix_micros("month_end")))
+    median = F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY delay) AS BIGINT)")
+    by_station = files.groupBy("station_id").agg(median.alias("usual_delay"))
+    overall = files.select(median.alias("delay")).scalar()
+    now = fetch_log.select(F.max("fetched_at").alias("now")).scalar()
+    reason = (F.when(F.col("last_fetched_at") < F.col("month_end"), "partial")
+              .when(F.col("first_complete_at") < F.col("last_fetched_at"), "revised"))
+    due = (files.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+           .filter(F.unix_micros("last_fetched_at") >= F.unix_micros(now) - window_days * 86_400_000_000))
+    failed = (rows.filter("status <> 200").select("file_path", "fetched_at")
+              .join(due.select("file_path", "last_fetched_at"), "file_path")
+              .filter("fetched_at > last_fetched_at")
+              .groupBy("file_path").agg(F.count(F.lit(1)).alias("n_failed")))
+    next_at = (F.when(F.col("reason") == "partial",
+                      F.unix_micros("month_end") + F.coalesce("usual_delay", overall))
+               .otherwise(F.unix_micros("last_fetched_at") + revisit_days * 86_400_000_000))
+    return (due.join(by_station, "station_id", "left").join(failed, "file_path", "left")
+            .select("station_id", "yyyymm", "file_path", "reason", "last_fetched_at",
+                    F.timestamp_micros(next_at).alias("next_fetch_at"),
+                    F.coalesce("n_failed", F.lit(0)).alias("n_failed")))

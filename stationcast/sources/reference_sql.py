@@ -317,3 +317,34 @@ SELECT station_id, count(*) AS n_versions,
        max(abs(altitude - cur_alt)) AS max_altitude_change
 FROM v GROUP BY station_id HAVING count(*) >= 2
 """
+
+FETCH_RETRY_PLAN_SQL = """
+WITH f AS (
+  SELECT *, timezone('UTC', strptime(yyyymm || '01', '%Y%m%d') + INTERVAL 1 MONTH) AS month_end
+  FROM fetch_log
+),
+files AS (
+  SELECT file_path, max(station_id) AS station_id, max(yyyymm) AS yyyymm, max(month_end) AS month_end,
+         max(fetched_at) AS last_fetched_at,
+         min(fetched_at) FILTER (WHERE fetched_at >= month_end) AS first_complete_at
+  FROM f WHERE status = 200 GROUP BY file_path
+),
+delays AS (
+  SELECT station_id, epoch_us(first_complete_at) - epoch_us(month_end) AS delay
+  FROM files WHERE first_complete_at IS NOT NULL
+),
+usual AS (SELECT station_id, quantile_disc(delay, 0.5) AS delay FROM delays GROUP BY station_id),
+due AS (
+  SELECT *, CASE WHEN last_fetched_at < month_end THEN 'partial'
+                 WHEN first_complete_at < last_fetched_at THEN 'revised' END AS reason
+  FROM files
+  WHERE last_fetched_at >= (SELECT max(fetched_at) FROM fetch_log) - INTERVAL 8760 HOURS
+)
+SELECT d.station_id, d.yyyymm, d.file_path, d.reason, d.last_fetched_at,
+       CASE d.reason WHEN 'revised' THEN d.last_fetched_at + INTERVAL 720 HOURS
+            ELSE d.month_end + to_microseconds(coalesce(u.delay, (SELECT quantile_disc(delay, 0.5) FROM delays)))
+       END AS next_fetch_at,
+       (SELECT count(*) FROM f WHERE f.file_path = d.file_path AND f.status <> 200
+          AND f.fetched_at > d.last_fetched_at) AS n_failed
+FROM due d LEFT JOIN usual u USING (station_id) WHERE d.reason IS NOT NULL
+"""

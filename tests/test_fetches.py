@@ -66,3 +66,26 @@ def test_fetch_plan_and_stale_files(spark):
     assert latency["201701"]["first_complete_at"] is None
     assert latency["201701"]["failed_before"] == 1
     assert latency["201701"]["partial_copies"] == 1
+
+
+def test_retry_plan(spark):
+    def t(*a):
+        return datetime(*a, tzinfo=timezone.utc)
+    log = spark.createDataFrame([
+        # Complete four days after the month's end, revised once, one failure since.
+        (1, 7, "201701", "u", "a", t(2017, 2, 5), 200),
+        (2, 7, "201701", "u", "a", t(2017, 3, 1), 200),
+        (3, 7, "201701", "u", "a", t(2017, 3, 9), 503),
+        # Saved during the month only.
+        (4, 7, "201703", "u", "b", t(2017, 3, 20), 200),
+        # A station without a complete file takes the delay of all files.
+        (5, 8, "201703", "u", "c", t(2017, 3, 21), 200),
+        # Complete at once, and a partial file too old to matter.
+        (6, 9, "201702", "u", "d", t(2017, 3, 3), 200),
+        (7, 9, "201501", "u", "e", t(2015, 1, 9), 200),
+    ], FETCH_LOG)
+    plan = {r["file_path"]: (r["reason"], r["next_fetch_at"], r["n_failed"])
+            for r in fetches.fetch_retry_plan(log).collect()}
+    assert plan == {"a": ("revised", datetime(2017, 3, 31), 1),
+                    "b": ("partial", datetime(2017, 4, 5), 0),
+                    "c": ("partial", datetime(2017, 4, 3), 0)}

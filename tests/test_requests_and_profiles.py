@@ -91,7 +91,7 @@ def test_quantiles_within_rank_error(spark, sf_mid):
 
 
 def test_heavy_stations(spark, sf_mid):
-    valid = jobs._valid_requests(spark, sf_mid)
+    valid = scoring.valid_requests(jobs._requests(spark, sf_mid), jobs._stations(spark, sf_mid))
     n = valid.count()
     exact = {r["station_id"]: r["count"] for r in valid.groupBy("station_id").count().collect()}
     got = {r["station_id"]: r["approx_requests"]
@@ -116,7 +116,7 @@ def test_top_requested_stations_ties(spark):
 
 
 def test_request_arrival_delay_law(spark, sf_mid):
-    valid = jobs._valid_requests(spark, sf_mid)
+    valid = scoring.valid_requests(jobs._requests(spark, sf_mid), jobs._stations(spark, sf_mid))
     pdf = valid.select("station_id", (F.unix_micros("received_at") - F.unix_micros("ts"))
                        .alias("us")).toPandas()
     got = {r["station_id"]: r for r in jobs.request_arrival_delay(spark, sf_mid).collect()}
@@ -132,3 +132,10 @@ def test_request_arrival_delay_law(spark, sf_mid):
         for q, col in ((0.5, "p50_delay_s"), (0.99, "p99_delay_s")):
             rank = sum(1 for d in delays if d <= r[col])
             assert abs(rank - q * n) <= 0.01 * n + 1
+
+
+def test_requests_are_counted_before_they_meet_the_stations(spark, sf_small):
+    for job in (jobs.top_requested_stations, jobs.approx_top_stations, jobs.request_arrival_delay):
+        plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        # A plan lists what runs last first.
+        assert 0 <= plan.index("Join") < plan.rindex("Aggregate [station_id"), plan
