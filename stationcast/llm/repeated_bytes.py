@@ -30,9 +30,9 @@ from stationcast.llm.batches import map_pieces, stored, text_rows
 
 LENGTH = 400
 ANCHOR = 48
-#: Surroundings of one anchor that a task holds, about 10 MB of them. Anchors
-#: with more are settled by hashes that Spark counts.
-MOST_TOGETHER = 20_000
+#: Occurrences of one anchor that a task settles, half a megabyte of them. More
+#: frequent anchors are settled by hashes that Spark counts.
+MOST_TOGETHER = 1_000
 _BLOCK = 1 << 21
 _SEGMENT = 1 << 23
 
@@ -210,14 +210,21 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         return runs
 
     runs = stored(map_pieces(long_texts, "doc_id long, tag long, first long, last long, anchor long, "
-                             "around long", make_runs), "runs")
+                             "around long", make_runs).withColumn("run", F.monotonically_increasing_id()), "runs")
     # Stored, so that Spark can split the join where one anchor has a large share of the runs.
     anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
                                                 F.max("around").alias("high")).where("n > 1"), "anchors")
     shared = stored(runs.join(anchors, "anchor").select(
-        "doc_id", "tag", "first", "last", "anchor", "n", (F.col("low") == F.col("high")).alias("equal")),
-        "shared")
-    borders = (shared.where("not equal").groupBy("doc_id", "tag")
+        "doc_id", "tag", "first", "last", "anchor", "around", "run", "n",
+        (F.col("low") == F.col("high")).alias("equal")), "shared")
+    # Of equal surroundings, all windows are repeated, and one stands for all against the others.
+    mixed = shared.where("not equal")
+    kinds = stored(mixed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("run").alias("run"))
+                   .where("copies > 1"), "kinds")
+    copied = stored(mixed.join(kinds.withColumnRenamed("run", "chosen"), ["anchor", "around"]), "copied")
+    single = mixed.join(kinds.select("anchor", "around"), ["anchor", "around"], "left_anti")
+    chosen = copied.where("run = chosen").select(single.columns).unionByName(single)
+    borders = (chosen.groupBy("doc_id", "tag")
                .agg(F.collect_set(F.struct("first", "last", "anchor", "n")).alias("runs")))
     same_row = [F.col("b.doc_id").eqNullSafe(F.col("d.doc_id")), F.col("b.tag") == F.col("d.tag")]
     texts = (long_texts.alias("d").join(borders.alias("b"), same_row)
@@ -260,7 +267,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
                          "doc_id long, tag long, first long, hash long", make_hashes)
     twice = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "twice")
     counted = windows.join(twice, "hash").select("doc_id", "tag", "first", F.col("first").alias("last"))
-    equal = shared.where("equal").select("doc_id", "tag", "first", "last")
+    equal = shared.where("equal").unionByName(copied.drop("copies", "chosen")).select(
+        "doc_id", "tag", "first", "last")
     return equal.unionByName(settled).unionByName(counted)
 
 
