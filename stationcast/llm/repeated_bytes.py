@@ -30,8 +30,8 @@ from stationcast.llm.batches import map_pieces, stored, text_rows
 
 LENGTH = 400
 ANCHOR = 48
-#: Occurrences of one anchor that a task settles, half a megabyte of them. More
-#: frequent anchors are settled by hashes that Spark counts.
+#: Different surroundings of one anchor that a task settles, half a megabyte of
+#: them. Anchors with more are settled by hashes that Spark counts.
 MOST_TOGETHER = 1_000
 _BLOCK = 1 << 21
 _SEGMENT = 1 << 23
@@ -215,38 +215,39 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
                                                 F.max("around").alias("high")).where("n > 1"), "anchors")
     shared = stored(runs.join(anchors, "anchor").select(
-        "doc_id", "tag", "first", "last", "anchor", "around", "run", "n",
-        (F.col("low") == F.col("high")).alias("equal")), "shared")
+        "doc_id", "tag", "first", "last", "anchor", "around", "run", (F.col("low") == F.col("high")).alias("equal")),
+        "shared")
     # Of equal surroundings, all windows are repeated, and one stands for all against the others.
     mixed = shared.where("not equal")
-    kinds = stored(mixed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("run").alias("run"))
-                   .where("copies > 1"), "kinds")
-    copied = stored(mixed.join(kinds.withColumnRenamed("run", "chosen"), ["anchor", "around"]), "copied")
-    single = mixed.join(kinds.select("anchor", "around"), ["anchor", "around"], "left_anti")
-    chosen = copied.where("run = chosen").select(single.columns).unionByName(single)
-    borders = (chosen.groupBy("doc_id", "tag")
-               .agg(F.collect_set(F.struct("first", "last", "anchor", "n")).alias("runs")))
+    kinds = stored(mixed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("run").alias("chosen")),
+                   "kinds")
+    frequent = stored(kinds.groupBy("anchor").count().where(F.col("count") > most_together)
+                      .select("anchor", F.lit(True).alias("frequent")), "frequent")
+    marked = stored(mixed.join(kinds, ["anchor", "around"]), "marked")
+    borders = (marked.where("run = chosen").join(frequent, "anchor", "left")
+               .withColumn("frequent", F.coalesce("frequent", F.lit(False))).groupBy("doc_id", "tag")
+               .agg(F.collect_set(F.struct("first", "last", "anchor", "frequent")).alias("runs")))
     same_row = [F.col("b.doc_id").eqNullSafe(F.col("d.doc_id")), F.col("b.tag") == F.col("d.tag")]
     texts = (long_texts.alias("d").join(borders.alias("b"), same_row)
              .select("d.doc_id", "d.tag", "d.text", "b.runs"))
 
     def make_around():
         def around(rows: dict) -> dict:
-            made = {name: [] for name in ("doc_id", "tag", "first", "anchor", "n", "around")}
+            made = {name: [] for name in ("doc_id", "tag", "first", "anchor", "frequent", "around")}
             for doc_id, tag, text, found in zip(*(rows[c] for c in ("doc_id", "tag", "text", "runs"))):
                 data = text.encode()
                 for run in found:
-                    for name, value in zip(made, (doc_id, tag, run["first"], run["anchor"], run["n"],
+                    for name, value in zip(made, (doc_id, tag, run["first"], run["anchor"], run["frequent"],
                                                   data[run["first"]:run["last"] + length])):
                         made[name].append(value)
             return made
         return around
 
-    parts = stored(map_pieces(texts, "doc_id long, tag long, first long, anchor long, n long, "
-                              "around binary", make_around), "around")
+    parts = stored(map_pieces(texts, "doc_id long, tag long, first long, anchor long, "
+                              "frequent boolean, around binary", make_around), "around")
     size = parts.agg(F.sum(F.octet_length("around"))).first()[0] or 0
     buckets = int(size // (_BLOCK // 2)) + 1
-    settled = (parts.where(F.col("n") <= most_together)
+    settled = (parts.where("not frequent")
                .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
                .applyInArrow(lambda group: _settle(group, length),
                              "doc_id long, tag long, first long, last long"))
@@ -263,12 +264,12 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
             return {k: v if k == "doc_id" else np.concatenate(v) for k, v in made.items()}
         return hashes
 
-    windows = map_pieces(parts.where(F.col("n") > most_together).drop("n", "anchor"),
+    windows = map_pieces(parts.where("frequent").drop("frequent", "anchor"),
                          "doc_id long, tag long, first long, hash long", make_hashes)
     twice = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "twice")
     counted = windows.join(twice, "hash").select("doc_id", "tag", "first", F.col("first").alias("last"))
-    equal = shared.where("equal").unionByName(copied.drop("copies", "chosen")).select(
-        "doc_id", "tag", "first", "last")
+    equal = shared.where("equal").select("doc_id", "tag", "first", "last").unionByName(
+        marked.where("copies > 1").select("doc_id", "tag", "first", "last"))
     return equal.unionByName(settled).unionByName(counted)
 
 
