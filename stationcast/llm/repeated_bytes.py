@@ -30,9 +30,9 @@ from stationcast.llm.batches import map_pieces, stored, text_rows
 
 LENGTH = 400
 ANCHOR = 48
-#: Different surroundings of one anchor that a task settles, half a megabyte of
-#: them. Anchors with more are settled by hashes that Spark counts.
-MOST_TOGETHER = 1_000
+#: Different surroundings of one anchor that a task settles: about as many as one
+#: suffix sort holds. Anchors with more are settled by hashes that Spark counts.
+MOST_TOGETHER = 3_000
 _BLOCK = 1 << 21
 _SEGMENT = 1 << 23
 
