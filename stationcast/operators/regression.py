@@ -179,6 +179,16 @@ def collect_models(models: DataFrame) -> dict[str, LinearModel]:
     return out
 
 
+def save_models(spark, models: dict[str, LinearModel], path: str) -> None:
+    """Keep the models with their scalers at ``path``, which must be new."""
+    models_frame(spark, models).write.parquet(path)
+
+
+def load_models(spark, path: str) -> dict[str, LinearModel]:
+    """Models kept by ``save_models``, ready for any scoring job."""
+    return collect_models(spark.read.parquet(path))
+
+
 def prediction_by_measure(models: dict[str, LinearModel]) -> Column:
     """The prediction of the row's own measure's model (null for others)."""
     expr = None
@@ -346,8 +356,12 @@ def fit_trained_models(obs: DataFrame, seed: int, train_share: float = 0.8) -> T
     return TrainedModels(models, summary)
 
 
-def train_models(obs: DataFrame, seed: int, train_share: float = 0.8) -> DataFrame:
-    return fit_trained_models(obs, seed, train_share).frame(obs.sparkSession)
+def train_models(obs: DataFrame, seed: int, path: str, train_share: float = 0.8) -> DataFrame:
+    """Train on the train side, keep scalers and models at ``path`` (see
+    ``load_models``) and return one summary row per measure."""
+    trained = fit_trained_models(obs, seed, train_share)
+    save_models(obs.sparkSession, trained.models, path)
+    return trained.frame(obs.sparkSession)
 
 
 def holdout_evaluation(obs: DataFrame, seed: int, train_share: float = 0.8) -> DataFrame:

@@ -303,7 +303,8 @@ def linear_fit(spark, base_dir):
 
 
 def train_models(spark, base_dir):
-    return regression.train_models(_observations(spark, base_dir), SPLIT_SEED)
+    return regression.train_models(_observations(spark, base_dir), SPLIT_SEED,
+                                   scratch_path(spark, "models"))
 
 
 def holdout_evaluation(spark, base_dir):

@@ -104,6 +104,23 @@ def test_training_laws(spark, obs):
             [s for s in trained.summary if s["measure"] == m][0]["test_rmse"], rel=1e-6)
 
 
+def test_kept_models_load_and_predict_alike(spark, scratch):
+    rows = planted(spark, 2000).withColumn("station_id", F.lit("a")).withColumn(
+        "obs_date", F.expr("date_add(DATE'2017-01-01', cast(rand(1) * 300 as int))")).cache()
+    summary = rg.train_models(rows, 42, f"{scratch}/models").collect()
+    loaded = rg.load_models(spark, f"{scratch}/models")
+    assert loaded == rg.fit_trained_models(rows, 42).models
+    assert [r["measure"] for r in summary] == list(loaded) == ["temperature"]
+    worst = rows.select(F.max(F.abs(rg.prediction_by_measure(loaded) - F.col("value")))).first()[0]
+    assert worst < 0.05
+
+
+def test_no_observations_keep_no_models(spark, scratch):
+    rows = planted(spark, 0).withColumn("station_id", F.lit("a")).withColumn("obs_date", F.current_date())
+    assert rg.train_models(rows, 42, f"{scratch}/no-models").isEmpty()
+    assert rg.load_models(spark, f"{scratch}/no-models") == {}
+
+
 def brute_force_gradient(x, y, step=0.1, max_iter=1000, tol=1e-3):
     mean, std = x.mean(axis=0), x.std(axis=0, ddof=1)
     z = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1), 0.0)
