@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import repeated_bytes
 from stationcast.llm.batches import text_rows
-from stationcast.llm.chunk_dedup import remove_repeated_passages
+from stationcast.llm.chunk_dedup import chunk_runs, remove_repeated_passages
 from stationcast.llm.class_ngrams import exchange_classes, fit_class_model, score_texts
 from stationcast.llm.components import connected_components
 from stationcast.llm.decontamination import benchmark_matches, without_benchmark
@@ -147,6 +147,28 @@ def test_later_copies_of_passages_go(spark):
         assert texts[i + 20] == rows[i + 5][1]
 
 
+def test_text_found_elsewhere_only_in_parts_stays(spark):
+    parts = [prose(k, 12) for k in range(20)]
+    rows = [(k, f"{prose(k + 50, 30)} {part} {prose(k + 80, 30)}") for k, part in enumerate(parts)]
+    short = [prose(200, 70).split()[:n] for n in range(1, 15)]
+    rows += [(30, prose(200, 70)), (31, " ".join(parts[::-1]))]
+    rows += [(40 + k, " ".join(words)) for k, words in enumerate(short)]
+    found = remove_repeated_passages(table(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.removed_words) for r in found} == {i: (t, 0) for i, t in rows}
+
+
+def test_runs_cover_every_chunk_of_a_copy():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        words = draw.integers(1, 12, draw.integers(5, 30))
+        digests = draw.integers(-1 << 63, 1 << 63, len(words))
+        begins, ends, found = chunk_runs(digests, words, 25)
+        longer = np.concatenate([digests[:3], digests, digests[:2]]), np.concatenate([words[:3], words, words[:2]])
+        assert np.isin(found, chunk_runs(*longer, 25)[2]).all() or words.sum() < 25
+        assert {k for b, e in zip(begins, ends) for k in range(b, e)} == set(range(len(words)))
+        assert all(words[b:e].sum() >= 25 for b, e in zip(begins, ends)) or words.sum() < 25
+
+
 def test_reordered_benchmark_text_is_found(spark):
     words = prose(1, 40).split()
     swapped = " ".join(words[20:] + ["between"] + words[:20])
