@@ -1,9 +1,10 @@
 """Encode texts with a public byte-level BPE tokenizer, quickly.
 
-The tokenizer first splits a text into parts at white space and then encodes
-each part alone, so equal parts always get equal ids. ``TextEncoder`` splits
-the same way, keeps the ids of parts it has met, and calls the tokenizers
-library for new parts only.
+The tokenizer first cuts a text at its added tokens, such as the end-of-text
+mark, which have ids of their own. It splits the rest into parts at white space
+and encodes each part alone, so equal parts always get equal ids.
+``TextEncoder`` splits the same way, keeps the ids of parts it has met, and
+calls the tokenizers library for new parts only.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ class _Parts(dict):
 
 
 def split_parts(text: str) -> list[str]:
-    """The parts that the tokenizer encodes alone (some may be empty)."""
+    """The parts that the tokenizer encodes alone (some may be empty), in a text without added tokens."""
     if _UNUSUAL.search(text):
         return _PARTS.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
@@ -63,7 +64,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Of tokens that start at one place the longest counts; without tokens nothing matches.
+        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.keep = keep
         self._reset()
@@ -113,6 +116,15 @@ class TextEncoder:
         self.used += len(flat)
         self.known += len(parts)
 
+    def _split(self, text: str) -> list[str]:
+        """The parts of a text, added tokens as parts of their own."""
+        parts, at = [], 0
+        for token in self.added.finditer(text):
+            parts += split_parts(text[at:token.start()])
+            parts.append(token.group())
+            at = token.end()
+        return parts + split_parts(text[at:]) if at else split_parts(text)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
         if len(self.seen) > self.keep:
@@ -120,7 +132,7 @@ class TextEncoder:
         parts: list[str] = []
         counts = [0]
         for text in texts:
-            parts += split_parts(text)
+            parts += self._split(text)
             counts.append(len(parts))
         which = np.fromiter(map(self.seen.__getitem__, parts), np.int64, len(parts))
         if self.seen.new:

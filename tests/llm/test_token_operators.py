@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from stationcast.llm.packed_ids import bits_for, document_ids_digest, pack, read_packed, unpack, write_packed
 from stationcast.llm.sequence_packing import pack_documents, placement_plan
@@ -18,8 +19,11 @@ ROWS = [(3, "It's a test.\n\nWith  spaces\t and \n lines"), (1, None), (2, ""),
         (None, "no id"), (9, "copy"), (10, "copy"), (7, "long word " * 3000), (8, "<|endoftext|> é ½")]
 
 
+TOKENIZER = Tokenizer.from_file(tokenizer_path())
+
+
 def expected_ids(text: str | None) -> list[int]:
-    return [*encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+    return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, END_ID]
 
 
 def crc(ids: list[int]) -> int:
@@ -33,7 +37,8 @@ def docs(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(alphabet=" \n\t\0  ab.'s1é", max_size=12), max_size=4))
+@given(st.lists(st.lists(st.sampled_from([*" \n\t\0  ab.'s1é", "<|endoftext|>"]), max_size=12).map("".join),
+                max_size=4))
 def test_cached_parts_give_the_tokenizers_ids(texts):
     ids, counts = encoder(tokenizer_path()).encode(texts)
     assert [len(expected_ids(t)) - 1 for t in texts] == counts.tolist()
