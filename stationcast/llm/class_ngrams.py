@@ -6,11 +6,13 @@ none wants to move. A text's probability is the product, over its words, of
 the probability of the word's class after the one before and of the word
 within its class.
 
-Frequent words are clustered one by one, all others in groups of similar
-spelling, so every word has a class, unseen ones too, and the clustering works
-on a table whose size doesn't depend on the corpus. Word counts do: they stay in
-Spark. Texts are scored where they lie with the words above a minimum share of
-the corpus; rarer ones are looked up by a join.
+The exchange starts with frequent words and, for all others, groups of similar
+spelling, on a table whose size doesn't depend on the corpus. Spark then counts
+which classes stand before and after each single word, and every word moves to
+the class that suits its company best, a few times over. Unseen words take the
+class that most tokens of their spelling have. Word counts and classes stay in
+Spark: tasks know the words above a minimum share of the corpus, and rarer ones
+are looked up by a join.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,20 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import map_pieces, pieces, stored, text_rows
 
-#: A word with at least this share of all tokens is clustered by itself.
+#: A word with at least this share of all tokens starts in a class of its own choice.
 CLUSTERED_SHARE = 1 / 4096
 #: A word with at least this share is known to every task: a million words at most.
 KNOWN_SHARE = 1e-6
 SPELLINGS = 512
 CLASSES = 64
-DISCOUNT = 0.75
+#: How often every word moves to its best class.
+MOVES = 2
+#: Tokens that an unseen word counts for, for each seen word of its spelling.
+UNSEEN = 0.75
 #: Stands for the end of a text; no word holds a space.
 END = b" "
 _PIECE_BYTES = 4 << 20
+_HELD_COUNTS = 4_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -45,7 +51,7 @@ def words_of(text: str) -> list[bytes]:
 
 
 def spelling(word: bytes) -> int:
-    """The group of a word that is not clustered by itself."""
+    """The group of words that look like this one."""
     return zlib.crc32(word[:2] + word[-1:]) % SPELLINGS
 
 
@@ -158,19 +164,131 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
     return member
 
 
+class _Numbers(dict):
+    """Numbers words as they are met, after the known ones."""
+
+    def __init__(self, known: list[bytes]):
+        super().__init__(zip(known, range(len(known))))
+        self.names = list(known)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.names)
+        self.names.append(word)
+        return number
+
+
+def count_company(texts: DataFrame, known: list[bytes], known_classes: np.ndarray,
+                  spelled: np.ndarray, classes: int) -> DataFrame:
+    """How often each class stands before and after each word.
+
+    ``company`` packs numbers n * 2 * classes + c, with c from ``classes`` on for
+    the class after the word; a word has a row from each task that met it. Rows
+    without a word count pairs of classes, as n * classes^2 + pair.
+    """
+    width = 2 * classes
+
+    def rows(names: list, ends: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
+        offsets = np.concatenate([[0], ends * 8]).astype(np.int32)
+        company = pa.Array.from_buffers(pa.binary(), len(names), [
+            None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(packed.astype("<i8").tobytes())])
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), company], ["word", "company"])
+
+    def summed(held: list, names: list[bytes]) -> pa.RecordBatch:
+        codes, times = (np.concatenate(c) for c in zip(*held))
+        order = np.argsort(codes, kind="stable")
+        codes, times = codes[order], times[order]
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        codes, times = codes[first], np.add.reduceat(times, first)
+        word, code = np.divmod(codes, width)
+        ends = np.append(np.flatnonzero(np.diff(word)) + 1, len(word))
+        return rows([names[k] for k in word[ends - 1].tolist()], ends, times * width + code)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, of = _Numbers(known), known_classes
+        held, size, table = [], 0, np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for piece in pieces(batch, _PIECE_BYTES):
+                words = [END]
+                for text in piece["text"].to_pylist():
+                    words += words_of(text)
+                    words.append(END)
+                row = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                new = [spelling(w) for w in numbers.names[len(of):]]
+                of = np.concatenate([of, spelled[new]]) if new else of
+                near = of[row]
+                table += np.bincount(near[:-1] * classes + near[1:], minlength=len(table))
+                held.append(np.unique(np.concatenate([row[1:] * width + near[:-1],
+                                                      row[:-1] * width + classes + near[1:]]),
+                                      return_counts=True))
+                size += len(held[-1][0])
+                if size > _HELD_COUNTS:
+                    yield summed(held, numbers.names)
+                    numbers, of, held, size = _Numbers(known), known_classes, [], 0
+        if held:
+            yield summed(held, numbers.names)
+        pairs = np.flatnonzero(table)
+        yield rows([None], np.array([len(pairs)]), table[pairs] * len(table) + pairs)
+
+    return texts.select("text").mapInArrow(count, "word binary, company binary")
+
+
+def class_pairs(packed: list[bytes], classes: int) -> np.ndarray:
+    """Sum of the packed pairs of classes, as a table."""
+    n, pair = np.divmod(np.frombuffer(b"".join(packed), "<i8"), classes * classes)
+    return np.bincount(pair, n, classes * classes).reshape(classes, classes)
+
+
+def follow_logs(table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each one."""
+    share = (table.sum(0) + 1) / (table.sum() + len(table))
+    return np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
+
+
+def best_classes(company: DataFrame, table: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and the ``class`` in which its tokens are most likely."""
+    classes, follows = len(table), follow_logs(table)
+    # A token's class after the one before, the token in its class, and the class that comes next.
+    worth = np.concatenate([follows - np.log10(table.sum(0) + 1), follows.T])
+
+    def choose(names: list[bytes], packed: list[bytes]) -> pa.RecordBatch:
+        new = np.array([a != b for a, b in zip(names, [None, *names])])
+        group = np.repeat(np.cumsum(new) - 1, [len(p) // 8 for p in packed])
+        n, code = np.divmod(np.frombuffer(b"".join(packed), "<i8"), 2 * classes)
+        counts = np.bincount(group * 2 * classes + code, n, new.sum() * 2 * classes).reshape(-1, 2 * classes)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([names[k] for k in np.flatnonzero(new)], pa.binary()),
+             pa.array(counts[:, :classes].sum(1).astype(np.int64)),
+             pa.array((counts @ worth).argmax(1).astype(np.int32))], ["word", "n", "class"])
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, packed = [], []
+        for batch in batches:
+            names += batch["word"].to_pylist()
+            packed += batch["company"].to_pylist()
+            # The last word may go on in the next batch.
+            last = names.index(names[-1]) if names else 0
+            if last:
+                yield choose(names[:last], packed[:last])
+                names, packed = names[last:], packed[last:]
+        if names:
+            yield choose(names, packed)
+
+    return (company.where("word is not null").repartition("word").sortWithinPartitions("word")
+            .mapInArrow(move, "word binary, n long, class int"))
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model; all probabilities are log10."""
 
-    words: DataFrame          # word, n: every training word
-    known: list[bytes]        # words that every task knows, the clustered ones first
+    words: DataFrame          # word, n, class: every training word
+    known: list[bytes]        # words that every task knows
     known_counts: np.ndarray
-    own: int                  # number of clustered words
-    classes: np.ndarray       # of each unit
+    known_classes: np.ndarray
+    spelled: np.ndarray       # class of unseen words of each spelling
+    unseen: np.ndarray        # tokens they count for
+    mass: np.ndarray          # tokens of each class, unseen ones too
     follows: np.ndarray       # class after class
-    known_logs: np.ndarray    # known word within its class
-    unseen_logs: np.ndarray   # an unseen word of each spelling within its class
-    rare_logs: np.ndarray     # the spelling's part of that for a seen word
     tokens: int
     distinct: int
     least_known: float        # tokens of the rarest known word
@@ -178,7 +296,7 @@ class ClassModel:
 
 def fit_class_model(texts: DataFrame, classes: int = CLASSES,
                     clustered_share: float = CLUSTERED_SHARE,
-                    known_share: float = KNOWN_SHARE) -> ClassModel:
+                    known_share: float = KNOWN_SHARE, moves: int = MOVES) -> ClassModel:
     """Learn from ``texts`` (text, not null). No texts make a model in which
     every word is unseen."""
     words = stored(count_words(texts), "words")
@@ -188,32 +306,44 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES,
                        words.where(F.col("n") >= least_known).collect()), reverse=True)
     own = sum(n >= clustered_share * tokens for n, _ in frequent)
     known, counts = [w for _, w in frequent], np.array([n for n, _ in frequent], np.float64)
-    pairs = count_unit_pairs(texts, known[:own])
-    member = exchange_classes(pairs, classes)
-    classes = int(member.max()) + 1
-
-    # Of each spelling: its tokens, and one more for a word never seen.
-    per_spelling = np.zeros((SPELLINGS, 2))
-    rest = words.join(F.broadcast(texts.sparkSession.createDataFrame(
-        [(w,) for w in known[:own]], "word binary")), "word", "left_anti")
-    for row in rest.groupBy(spelling_column("word").alias("s")).agg(
-            F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
-        per_spelling[row.s] = row.n, row.distinct
-    mass = np.concatenate([counts[:own], per_spelling[:, 0] + 1])
-    in_class = np.bincount(member, mass, classes)
-    unit_logs = np.log10(mass / in_class[member])
-
-    one_hot = np.eye(classes)[member]
-    table = one_hot.T @ pairs @ one_hot
-    share = (table.sum(0) + 1) / (table.sum() + classes)
-    follows = np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
+    member = exchange_classes(count_unit_pairs(texts, known[:own]), classes)
+    classes, spelled = int(member.max()) + 1, member[own:]
+    known_classes = np.concatenate([member[:own], spelled[[spelling(w) for w in known[own:]]]
+                                    if known[own:] else []]).astype(np.int64)
+    for _ in range(max(1, moves)):
+        company = stored(count_company(texts, known, known_classes, spelled, classes), "company")
+        table = class_pairs([r.company for r in company.where("word is null").collect()], classes)
+        words = stored(best_classes(company, table), "word-classes")
+        moved = {bytes(r.word): r["class"] for r in words.where(F.col("n") >= least_known).collect()}
+        known_classes = np.array([moved[w] for w in known], np.int64)
+        per_spelling = np.zeros((2, SPELLINGS, classes))
+        for row in words.groupBy(spelling_column("word").alias("s"), "class").agg(
+                F.sum(F.when(F.col("n") < clustered_share * tokens, F.col("n")).otherwise(0)).alias("n"),
+                F.count("*").alias("distinct")).collect():
+            per_spelling[:, row.s, row["class"]] = row.n, row.distinct
+        spelled = np.where(per_spelling[0].any(1), per_spelling[0].argmax(1), spelled)
+    unseen = 1 + UNSEEN * per_spelling[1].sum(1)
+    mass = np.bincount(spelled, unseen, classes)
+    for row in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        mass[row["class"]] += row.n
+    model = ClassModel(words, known, counts, known_classes, spelled, unseen, mass,
+                       np.zeros((classes, classes)), tokens, distinct, least_known)
 
-    spelled = np.array([spelling(w) for w in known[own:]], np.int64)
-    rare_logs = unit_logs[own:] - np.log10(mass[own:])
-    known_logs = np.concatenate([unit_logs[:own], np.log10(counts[own:] - DISCOUNT) + rare_logs[spelled]])
-    return ClassModel(words, known, counts, own, member, follows, known_logs,
-                      rare_logs + np.log10(1 + DISCOUNT * per_spelling[:, 1]), rare_logs, tokens, distinct,
-                      least_known)
+    def make():
+        def count(rows: dict) -> dict:
+            table = np.zeros(classes * classes, np.int64)
+            for row in _final_classes(rows):
+                table += np.bincount(row[:-1] * classes + row[1:], minlength=len(table))
+            pairs = np.flatnonzero(table)
+            return {"pair": pairs, "n": table[pairs]}
+        return count
+
+    table = np.zeros(classes * classes)
+    found = map_pieces(_classified(texts.select(F.lit(0).cast("long").alias("doc_id"), "text"), model)
+                       .select("classes", "found"), "pair long, n long", make)
+    for row in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[row.pair] = row.n
+    return replace(model, follows=follow_logs(table.reshape(classes, classes)))
 
 
 def spelling_column(word: str):
@@ -223,61 +353,93 @@ def spelling_column(word: str):
                   F.lit(SPELLINGS)).cast("int")
 
 
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Scores of every row of ``docs`` (doc_id, text), as log10 probabilities.
+def _final_classes(rows: dict) -> Iterator[np.ndarray]:
+    """Classes of each text's words, those found by the join put in their places."""
+    for packed, found in zip(rows["classes"], rows["found"]):
+        row = np.frombuffer(packed, "<u2").astype(np.int64)
+        if found:
+            place, of = np.divmod(np.array(found, np.int64), 1 << 16)
+            row[place] = of
+        yield row
 
-    Returns doc_id, n_tokens (words and the end), n_known (tokens seen in
-    training), base_score (single tokens, each count plus one) and score (the
-    model's). A null text counts as empty and has its end alone.
-    """
-    known, own = model.known, model.own
+
+def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Rows of ``docs`` with their counts, the log probability of their words
+    alone and within their classes, and the classes for ``_final_classes``."""
+    known, known_classes, spelled = model.known, model.known_classes, model.spelled
     base = np.log10(model.known_counts + 1)
     total = float(np.log10(model.tokens + model.distinct + 1))
-    classes, follows = model.classes, model.follows
-    known_logs, unseen_logs = model.known_logs, model.unseen_logs
+    known_logs = np.log10(model.known_counts) - np.log10(model.mass)[known_classes]
+    unseen_logs = np.log10(model.unseen) - np.log10(model.mass)[spelled]
 
     def make():
         number = dict(zip(known, range(len(known))))
-        unit = np.concatenate([np.arange(own), [own + spelling(w) for w in known[own:]]]).astype(np.int64)
         get = number.get
+        end = known_classes[number[END]] if END in number else spelled[spelling(END)]
 
-        def score(rows: dict) -> dict:
-            made = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "rare")}
+        def classify(rows: dict) -> dict:
+            made = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "classes", "rare", "places")}
             for text in rows["text"]:
                 words = words_of(text)
                 words.append(END)
                 at = np.array([get(w, -1) for w in words], np.int64)
                 places = np.flatnonzero(at < 0)
                 rare = [words[k] for k in places.tolist()]
-                units = unit[at] if len(unit) else np.zeros(len(at), np.int64)
-                spelled = np.array([spelling(w) for w in rare], np.int64)
-                units[places] = own + spelled
-                row = classes[units]
+                looks = np.array([spelling(w) for w in rare], np.int64)
                 seen = at[at >= 0]
+                row = np.full(len(at) + 1, end)
+                row[1:][at >= 0] = known_classes[seen]
                 # Until the join below says otherwise, rare words count as unseen.
-                first = classes[unit[get(END)]] if END in number else row[-1]
-                made["score"].append(follows[np.concatenate([[first], row[:-1]]), row].sum()
-                                     + known_logs[seen].sum() + unseen_logs[spelled].sum())
+                row[places + 1] = spelled[looks]
+                made["score"].append(known_logs[seen].sum() + unseen_logs[looks].sum())
                 made["base_score"].append(base[seen].sum() - total * len(words))
                 made["n_tokens"].append(len(words))
                 made["n_known"].append(len(seen))
+                made["classes"].append(row.astype("<u2").tobytes())
                 made["rare"].append(rare)
+                made["places"].append(places + 1)
             return {"doc_id": rows["doc_id"], **made}
-        return score
-
-    scored = map_pieces(text_rows(docs), "doc_id long, n_tokens long, n_known long, base_score double, "
-                        "score double, rare array<binary>", make)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    tables = docs.sparkSession.createDataFrame(
-        [(s, float(v)) for s, v in enumerate(model.unseen_logs - model.rare_logs)], "spelling int, unseen double")
+        return classify
+
+    made = map_pieces(docs, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
+                      "classes binary, rare array<binary>, places array<int>", make)
+    made = stored(made.withColumn("row", F.monotonically_increasing_id()), "classified")
+    spark = docs.sparkSession
+    looks = spark.createDataFrame([(s, float(v)) for s, v in enumerate(unseen_logs)], "spelling int, unseen double")
+    masses = spark.createDataFrame([(c, float(v)) for c, v in enumerate(np.log10(model.mass))],
+                                   "class int, mass double")
     rare_words = (model.words.where(F.col("n") < model.least_known)
-                  .withColumn("spelling", spelling_column("word")).join(F.broadcast(tables), "spelling")
-                  .select("word", F.log10(F.col("n") + 1).alias("more_base"),
-                          (F.log10(F.col("n") - DISCOUNT) - F.col("unseen")).alias("more_score")))
-    found = (scored.select("row", F.explode("rare").alias("word")).join(rare_words, "word")
+                  .withColumn("spelling", spelling_column("word"))
+                  .join(F.broadcast(looks), "spelling").join(F.broadcast(masses), "class")
+                  .select("word", "class", F.log10(F.col("n") + 1).alias("more_base"),
+                          (F.log10("n") - F.col("mass") - F.col("unseen")).alias("more_score")))
+    found = (made.select("row", F.explode(F.arrays_zip("rare", "places")).alias("token"))
+             .select("row", F.col("token.rare").alias("word"), F.col("token.places").alias("place"))
+             .join(rare_words, "word")
              .groupBy("row").agg(F.count("*").alias("more_known"), F.sum("more_base").alias("more_base"),
-                                 F.sum("more_score").alias("more_score")))
+                                 F.sum("more_score").alias("more_score"),
+                                 F.collect_list(F.col("place").cast("long") * (1 << 16) + F.col("class"))
+                                 .alias("found")))
     with_more = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("rare").join(found, "row", "left").select(
-        "doc_id", "n_tokens", with_more("n_known", "more_known"), with_more("base_score", "more_base"),
-        with_more("score", "more_score"))
+    return made.drop("rare", "places").join(found, "row", "left").select(
+        "doc_id", "n_tokens", with_more("n_known", F.col("more_known")),
+        with_more("base_score", F.col("more_base")), with_more("score", F.col("more_score")), "classes", "found")
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of every row of ``docs`` (doc_id, text), as log10 probabilities.
+
+    Returns doc_id, n_tokens (words and the end), n_known (tokens seen in
+    training), base_score (single tokens, each count plus one) and score (the
+    model's). A null text counts as empty and has its end alone.
+    """
+    follows = model.follows
+
+    def make():
+        def score(rows: dict) -> dict:
+            more = [follows[row[:-1], row[1:]].sum() for row in _final_classes(rows)]
+            return {**rows, "score": np.array(rows["score"]) + more}
+        return score
+
+    return map_pieces(_classified(text_rows(docs), model),
+                      "doc_id long, n_tokens long, n_known long, base_score double, score double", make)

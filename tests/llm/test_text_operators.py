@@ -67,6 +67,21 @@ def test_exchange_joins_words_with_equal_company():
     assert len(set(member[:5])) == len(set(member[5:])) == 1 and member[0] != member[5]
 
 
+def test_rare_words_join_the_class_of_their_company(spark):
+    # Made-up nouns and verbs take turns; none is frequent, and their spelling tells nothing.
+    draw = random.Random(4)
+    nouns, verbs = (sorted({prose(k, 1) + prose(k + 5000, 1) for k in range(a, a + 300)}) for a in (0, 1000))
+    verbs = [w for w in verbs if w not in nouns]
+    rows = [(i, " ".join(f"the {draw.choice(nouns)} will {draw.choice(verbs)}" for _ in range(50)))
+            for i in range(100)]
+    for known_share in (1e-6, 0.01):
+        model = fit_class_model(text_rows(table(spark, rows)), 8, 0.01, known_share)
+        of = {bytes(r.word).decode(): r["class"] for r in model.words.collect()}
+        first, second = ({of[w] for w in group if w in of} for group in (nouns, verbs))
+        assert not first & second
+        assert model.words.agg(F.sum("n")).first()[0] == model.tokens
+
+
 @pytest.mark.parametrize("together,block", [(20_000, 1 << 21), (2, 1 << 21), (20_000, 100)])
 def test_repeated_bytes_match_brute_force(spark, monkeypatch, together, block):
     monkeypatch.setattr(repeated_bytes, "_BLOCK", block)
