@@ -8,7 +8,8 @@ Pieces of one length are interchangeable, so the placing works on the number
 of pieces of each length, which has as many entries as a sequence has tokens,
 however large the corpus is. Beyond ``plan_pieces`` pieces, a fraction of each
 count is placed and every full sequence of that plan is used many times; what
-is left over is placed in the same way. Spark then numbers the pieces of each
+is left over is placed in the same way. Where few sequences come out full, the
+others are used as often, so the plan stays small. Spark then numbers the pieces of each
 length and looks up where each number goes.
 """
 
@@ -68,19 +69,23 @@ def placement_plan(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS,
     used = 0
     while left.sum():
         times = int(left.sum() // plan_pieces) + 1
-        placed = 0
-        for sequence in place_lengths(left // times, capacity):
-            # Of a plan used many times, sequences with a wide gap are placed anew.
-            if times > 1 and sum(n for n, _ in sequence) < capacity * 0.998:
-                continue
+        share = left // times
+        sequences = place_lengths(share, capacity)
+        # Of a plan used many times, sequences with a wide gap are placed anew,
+        # unless most pieces leave such gaps.
+        full = [s for s in sequences if sum(n for n, _ in s) >= capacity * 0.998]
+        if times > 1 and sum(map(len, full)) > 0.1 * share.sum():
+            sequences = full
+        elif times > 1 and plan_pieces < 50 * capacity:
+            # A plan with few pieces of each length tells little about what fits.
+            plan_pieces = 50 * capacity
+            continue
+        for sequence in sequences:
             for length, offset in sequence:
                 runs.append((length, int(ranked[length]), used, offset))
                 ranked[length] += times
                 left[length] -= times
             used += times
-            placed += 1
-        if not placed and times > 1:
-            plan_pieces = int(left.sum()) + 1
     table = np.array(sorted(runs), np.int64).reshape(-1, 4)
     return dict(zip(("length", "rank", "sequence", "offset"), table.T))
 

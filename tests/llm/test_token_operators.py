@@ -109,3 +109,17 @@ def test_plan_places_every_piece_once_and_wastes_little(plan_pieces):
             fill[sequence] = fill.get(sequence, 0) + length
     assert max(fill.values()) <= 100
     assert len(fill) <= 1.02 * lengths.sum() / 100 + 2
+
+
+def test_plan_stays_small_when_no_sequence_fills():
+    counts = np.zeros(101, np.int64)
+    counts[[53, 60]] = 100_000, 77
+    plan = placement_plan(counts, 100, 1000)
+    assert len(plan["length"]) <= 10_000
+    # Each run goes on to the next one of its length, and all have sequences of their own.
+    used = []
+    for length in (53, 60):
+        at = plan["length"] == length
+        sizes = np.diff(np.append(plan["rank"][at], counts[length]))
+        used += [s + k for s, n in zip(plan["sequence"][at].tolist(), sizes.tolist()) for k in range(n)]
+    assert len(used) == len(set(used)) == counts.sum()
