@@ -27,10 +27,11 @@ _TILE = (512, 4096)
 
 def scaled_vectors(table: DataFrame, id_column: str = "vec_id",
                    vector_column: str = "embedding") -> DataFrame:
-    """Rows with their vector as 64-bit integers floor(64 * x).
+    """Rows with their vector as whole numbers floor(64 * x).
 
+    They are kept as 64-bit floating point, which holds each of them exactly.
     Vectors that are null or hold null, NaN or infinite components are left
-    out. Scaled components beyond 2^31 in size count as 2^31.
+    out, as are those with components too large to be scaled (over 2^1018).
     """
     def make():
         def scale(rows: dict) -> dict:
@@ -38,11 +39,11 @@ def scaled_vectors(table: DataFrame, id_column: str = "vec_id",
             for vec_id, vector in zip(rows["vec_id"], rows["vector"]):
                 if vec_id is None or vector is None or None in vector:
                     continue
-                x = np.array(vector, np.float64)
-                if np.isfinite(x).all():
+                # Adding zero makes a negative zero positive, so equal vectors have equal bytes.
+                whole = np.floor(SCALE * np.array(vector, np.float64)) + 0.0
+                if np.isfinite(whole).all():
                     ids.append(vec_id)
-                    whole = np.clip(np.floor(SCALE * x), -2.0**31, 2.0**31)
-                    vectors.append(whole.astype("<i8").tobytes())
+                    vectors.append(whole.astype("<f8").tobytes())
             return {"vec_id": ids, "vector": vectors}
         return scale
 
@@ -51,15 +52,31 @@ def scaled_vectors(table: DataFrame, id_column: str = "vec_id",
                       "vec_id long, vector binary", make)
 
 
+def _exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers of any size; those beyond a long count as the nearest one."""
+    sizes = [np.abs(side).max(axis=1, initial=0) for side in (queries, rows)]
+    small = [np.where(np.abs(side) < 2.0**62, side, 0).astype(np.int64) for side in (queries, rows)]
+    scores = small[0] @ small[1].T
+    with np.errstate(over="ignore"):
+        large = (np.outer(*sizes) * rows.shape[1] >= 2.0**62) | (sizes[0][:, None] >= 2.0**62) | (sizes[1] >= 2.0**62)
+    most = (1 << 63) - 1
+    whole = [{k: [int(x) for x in side[k]] for k in np.flatnonzero(large.any(axis))}
+             for axis, side in ((1, queries), (0, rows))]
+    for q, r in np.argwhere(large).tolist():
+        exact = sum(a * b for a, b in zip(whole[0][q], whole[1][r]))
+        scores[q, r] = max(-most, min(most, exact))
+    return scores
+
+
 def _best_of_tile(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best ``k`` (query index, id, score); ``rows`` are in ascending order of id."""
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * rows.shape[1]
     if bound < 2.0**49:
         # Whole numbers below 2^53 stay exact in floating point, which is faster.
-        scores = (queries.astype(np.float64) @ rows.T.astype(np.float64)).astype(np.int64)
+        scores = (queries @ rows.T).astype(np.int64)
     else:
-        scores = queries @ rows.T
+        scores = _exact_scores(queries, rows)
     lowest = -(1 << 62)
     if bound < 2.0**49 and len(ids) <= 4096:
         place = (scores << 12) | (4095 - np.arange(len(ids)))
@@ -85,8 +102,8 @@ def _search_shard(tile: pa.Table, k: int) -> pa.Table:
     for size in {len(v) for v in query_vectors} & {len(v) for v in vectors}:
         q_at = np.array([i for i, v in enumerate(query_vectors) if len(v) == size])
         r_at = np.array([i for i, v in enumerate(vectors) if len(v) == size])
-        q_all = np.frombuffer(b"".join(query_vectors[i] for i in q_at), "<i8").reshape(len(q_at), -1)
-        r_all = np.frombuffer(b"".join(vectors[i] for i in r_at), "<i8").reshape(len(r_at), -1)
+        q_all = np.frombuffer(b"".join(query_vectors[i] for i in q_at), "<f8").reshape(len(q_at), -1)
+        r_all = np.frombuffer(b"".join(vectors[i] for i in r_at), "<f8").reshape(len(r_at), -1)
         for q in range(0, len(q_at), _TILE[0]):
             own = query_ids[q_at[q:q + _TILE[0]]]
             parts = [_best_of_tile(q_all[q:q + _TILE[0]], r_all[r:r + _TILE[1]], own,
@@ -112,7 +129,8 @@ def top_inner_products(vectors: DataFrame, is_query: Callable, k: int = 20,
     ``vectors`` has vec_id and vector from ``scaled_vectors``; ``is_query`` maps
     the id column to the condition that picks query rows. A query's own id is
     no candidate; ties go to the smaller id; fewer candidates give a shorter
-    list. Vectors compare with those of equal length only. Equal query rows
+    list. A score beyond a long counts as the nearest long. Vectors compare with
+    those of equal length only. Equal query rows
     count once; query rows that share an id but not a vector each get a list,
     told apart by ``query_copy``.
     """

@@ -57,3 +57,13 @@ def test_search_matches_all_products(spark, scale):
         best = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in whole if i != query)[:7]
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(tuple(r)[:4] for r in found.collect()) == expected
+
+
+def test_large_components_keep_exact_scores(spark):
+    rows = [(0, [1.0, 2.0**-6, 0.0]), (1, [2.0**40, 3.0, 0.0]), (2, [2.0**40, 5.0, 1.0]), (3, [2.0**26, 0.0, 0.0]),
+            (4, [2.0**100, 0.0, 0.0]), (5, [-2.0**100, 0.0, 0.0])]
+    vectors = scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = top_inner_products(vectors, lambda vec_id: vec_id == 0, k=5).orderBy("rank").collect()
+    most = 2**63 - 1
+    assert [(r.vec_id, r.score) for r in found] == [
+        (4, most), (2, 2**52 + 320), (1, 2**52 + 192), (3, 2**38), (5, -most)]
