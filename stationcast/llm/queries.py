@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm import (chunk_dedup, class_ngrams, decontamination, main_text, packed_ids,
-                             repeated_bytes, sequence_packing, simhash, toxicity, vector_search)
+from stationcast.llm import (centroid_clustering, chunk_dedup, class_ngrams, decontamination, main_text,
+                             packed_ids, paragraph_sketches, repeated_bytes, sequence_packing, simhash,
+                             source_divergence, toxicity, vector_search)
 from stationcast.llm.batches import text_rows
 from stationcast.session import scratch_path
 from stationcast.sources.tables import table_path
@@ -93,3 +94,18 @@ def packed_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     packed_ids.write_packed(_table(spark, base_dir, "documents"), path)
     return packed_ids.document_ids_digest(packed_ids.read_packed(spark, path))
+
+
+def edited_text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return paragraph_sketches.compare_with_edits(_table(spark, base_dir, "documents"))
+
+
+def source_word_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words differ from the other sources' and the language's."""
+    return source_divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, with its distance to the centroid."""
+    return centroid_clustering.cluster_vectors(_table(spark, base_dir, "embeddings"))
