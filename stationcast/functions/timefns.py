@@ -37,3 +37,9 @@ def month_start_utc(yyyymm: Column, months_ahead: int = 0) -> Column:
     month = (F.pmod(index, F.lit(12)) + 1).cast("int")
     return F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0),
                             F.lit("UTC"))
+
+
+def utc_month_number(ts: Column) -> Column:
+    """Months since year 0 of an instant's UTC month, so that neighbours differ by one."""
+    wall = utc_wall_clock(ts)
+    return F.year(wall) * 12 + F.month(wall) - 1

@@ -91,6 +91,30 @@ def solve_least_squares(row) -> dict:
     return out
 
 
+def merge_moments(rows: list[dict]) -> dict:
+    """The moments of several groups' rows together, from each group's moments."""
+    n = sum(r["n"] for r in rows)
+    means = np.array([[r[f"mean_{f}"] for f in VARIABLES] for r in rows], float)
+    weights = np.array([r["n"] for r in rows], float)
+    mean = weights @ means / n
+    out = {"n": n, **{f"mean_{f}": float(m) for f, m in zip(VARIABLES, mean)}}
+    for (i, a), (j, b) in itertools.combinations_with_replacement(enumerate(VARIABLES), 2):
+        within = sum((r["n"] - 1) * r[_cov_name(a, b)] for r in rows if r["n"] > 1)
+        between = float(weights @ ((means[:, i] - mean[i]) * (means[:, j] - mean[j])))
+        out[_cov_name(a, b)] = (within + between) / (n - 1) if n > 1 else 0.0
+    return out
+
+
+def has_unique_fit(row, tolerance: float = 1e-10) -> bool:
+    """Whether one set of coefficients fits best: no feature is constant or
+    follows from the others (up to rounding)."""
+    sxx, _, _ = _cov_matrix(row)
+    std = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
+    if (std <= tolerance).any():
+        return False
+    return bool(np.linalg.eigvalsh(sxx / np.outer(std, std))[0] > tolerance)
+
+
 MODEL_COLUMNS = (["measure", "n_rows", *COEFFICIENTS]
                  + [f"mean_{f}" for f in FEATURES] + [f"std_{f}" for f in FEATURES]
                  + [f"z_{f}" for f in FEATURES] + ["z_intercept"])
@@ -131,7 +155,7 @@ class LinearModel:
         return out
 
 
-def _model_from_row(row, measure: str) -> LinearModel:
+def model_from_moments(row, measure: str) -> LinearModel:
     fit = solve_least_squares(row)
     return LinearModel(measure=measure, intercept=fit["intercept"],
                        weights=tuple(fit[f"w_{f}"] for f in FEATURES),
@@ -146,7 +170,7 @@ def fit_linear_models(obs: DataFrame) -> dict[str, LinearModel]:
     One aggregation job; only one moments row per measure reaches the
     driver, where the small solve runs.
     """
-    return {r["measure"]: _model_from_row(r.asDict(), r["measure"])
+    return {r["measure"]: model_from_moments(r.asDict(), r["measure"])
             for r in feature_moments(obs).collect()}
 
 
@@ -345,7 +369,7 @@ def fit_trained_models(obs: DataFrame, seed: int, train_share: float = 0.8) -> T
         train, test = side.get("train"), side.get("test")
         if train is None:
             continue
-        model = _model_from_row(train, measure)
+        model = model_from_moments(train, measure)
         models[measure] = model
         row = {"measure": measure, "n_train": int(train["n"]),
                "n_test": int(test["n"]) if test else 0,

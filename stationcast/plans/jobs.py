@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.joins import broadcast_if_small
 from stationcast.operators import observations as obs_ops
-from stationcast.operators import profiles, regression, requests, scoring
+from stationcast.operators import condition_model as conditions
+from stationcast.operators import heatwaves as heat
+from stationcast.operators import (breaks, neighbours, profiles, regression, requests, running_profiles, scoring,
+                                   verification)
 from stationcast.plans import cleaning, writers
 from stationcast.plans import scoring as scoring_plan
-from stationcast.session import scratch_path
-from stationcast.sources import archive, fetches, raw_lines, stations as station_src, tables
+from stationcast.session import kept, scratch_path
+from stationcast.sources import archive, fetches, outages, raw_lines, stations as station_src, tables
 from stationcast.streaming import observations as obs_stream
 from stationcast.streaming import scoring as score_stream
 from stationcast.streaming.sources import read_table_stream
@@ -225,6 +228,10 @@ def stream_observations(spark, base_dir):
     return obs_stream.read_stream_observations(spark, root)
 
 
+def fetch_outages(spark, base_dir):
+    return outages.fetch_outages(tables.fetch_log(spark, base_dir))
+
+
 # --------------------------------------------------------------- archive
 
 def observation_scan(spark, base_dir):
@@ -280,6 +287,34 @@ def approx_station_days(spark, base_dir):
     return profiles.approx_station_days(_observations(spark, base_dir))
 
 
+def merged_profiles(spark, base_dir):
+    """Summarise the archive and every month once; profile from the summaries."""
+    path = scratch_path(spark, "profile-summaries")
+    running_profiles.add_summaries(archive.observation_scan(tables.obs_archive(spark, base_dir)), path)
+    running_profiles.add_summaries(_observations(spark, base_dir), path)
+    return running_profiles.running_profiles(spark, path)
+
+
+def heatwaves(spark, base_dir):
+    return heat.heatwaves(_observations(spark, base_dir))
+
+
+def _daily_residuals(spark, base_dir):
+    """Models, and the daily residuals against them, kept because they are read often."""
+    obs = _observations(spark, base_dir)
+    models = regression.fit_linear_models(obs)
+    return models, kept(neighbours.daily_residuals(obs, models), "daily-residuals")
+
+
+def fill_gaps(spark, base_dir):
+    models, residuals = _daily_residuals(spark, base_dir)
+    return neighbours.fill_gaps(residuals, models)
+
+
+def station_breaks(spark, base_dir):
+    return breaks.station_breaks(kept(breaks.daily_steps(_observations(spark, base_dir)), "daily-steps"))
+
+
 # ------------------------------------------------------------ regression
 
 def labeled_features(spark, base_dir):
@@ -330,6 +365,17 @@ def station_month_anomalies(spark, base_dir):
     return regression.station_month_anomalies(obs, regression.fit_linear_models(obs))
 
 
+def condition_model(spark, base_dir):
+    """Fit the condition model, keep it, and test it on the held-out days."""
+    days = kept(conditions.observed_conditions(_current(spark, base_dir), _stations(spark, base_dir)), "condition-days")
+    held_out = conditions.is_held_out(SPLIT_SEED)
+    path = scratch_path(spark, "condition-model")
+    conditions.fit_condition_model(days.filter(~held_out)).write().save(path)
+    scored = conditions.add_condition_chances(days.filter(held_out), conditions.load_condition_model(path),
+                                              F.col("obs_date"))
+    return scored.drop("latitude", "longitude", "altitude")
+
+
 # --------------------------------------------------------------- scoring
 
 def _requests(spark, base_dir):
@@ -381,6 +427,21 @@ def weather_report(spark, base_dir):
     return scoring_plan.read_report(spark, out)
 
 
+def versioned_weather_report(spark, base_dir):
+    """Score each request with the models as they stood when its month began."""
+    return scoring_plan.run_versioned_scoring(tables.daily_lines(spark, base_dir), _requests(spark, base_dir),
+                                              _stations(spark, base_dir), scratch_path(spark, "versioned-report"),
+                                              ZONE)
+
+
+def forecast_verification(spark, base_dir):
+    """Errors of the weather report against the readings nearest in time."""
+    stations = _stations(spark, base_dir)
+    obs = _observations(spark, base_dir, stations)
+    report = scoring.weather_report(_requests(spark, base_dir), stations, regression.fit_linear_models(obs), ZONE)
+    return verification.forecast_verification(report, obs, ZONE)
+
+
 def report_sink(spark, base_dir):
     """Report lines written as text files and read back."""
     path = scratch_path(spark, "report-lines")

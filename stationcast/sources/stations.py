@@ -87,7 +87,7 @@ def station_quarantine(station_list: DataFrame) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0
 
 
-def _haversine_km(lat1, lon1, lat2, lon2):
+def haversine_km(lat1, lon1, lat2, lon2):
     """Great-circle distance in km between two points given in degrees."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
@@ -104,7 +104,7 @@ def station_relocations(station_list: DataFrame) -> DataFrame:
     current = current_station_lines(station_list).select(
         "station_id", F.col("latitude").alias("cur_lat"), F.col("longitude").alias("cur_lon"),
         F.col("altitude").alias("cur_alt"))
-    move = _haversine_km(F.col("latitude"), F.col("longitude"), F.col("cur_lat"),
+    move = haversine_km(F.col("latitude"), F.col("longitude"), F.col("cur_lat"),
                          F.col("cur_lon"))
     return (valid.join(current, "station_id")
             .groupBy("station_id")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationcast.schemas import FETCH_LOG, STATION_LIST
-from stationcast.sources import fetches, stations as st
+from stationcast.sources import fetches, outages, stations as st
 
 
 def months(spark, *args):
@@ -89,3 +90,31 @@ def test_retry_plan(spark):
     assert plan == {"a": ("revised", datetime(2017, 3, 31), 1),
                     "b": ("partial", datetime(2017, 4, 5), 0),
                     "c": ("partial", datetime(2017, 4, 3), 0)}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_outages_match_one_pass_over_the_log(spark, seed):
+    draw, at, rows = random.Random(seed), datetime(2017, 1, 1, tzinfo=timezone.utc), []
+    for i in range(160):
+        at += timedelta(minutes=draw.choice((0, 1, 30, 60, 61, 1500, 5000)))
+        status = draw.choice((200, 404, 503, 503, 500) if i % 40 < 20 else (503,))
+        station = draw.randint(1, 4)
+        rows.append((1000 - i if i % 7 else i, station, "201701", "u", f"{station}/{draw.randint(1, 3)}", at, status))
+    found = [tuple(r) for r in outages.fetch_outages(spark.createDataFrame(rows, FETCH_LOG).repartition(5)).collect()]
+    ordered = sorted(rows, key=lambda r: (r[5], r[0]))
+    runs, before = [], None
+    for row in ordered:
+        if row[6] not in (200, 404):
+            if before is None or before[6] in (200, 404) or row[5] - before[5] > timedelta(minutes=60):
+                runs.append([])
+            runs[-1].append(row)
+        before = row
+    expected = []
+    for run in runs:
+        after = ordered[ordered.index(run[-1]) + 1:]
+        files = {r[4] for r in run}
+        saved = {r[4] for r in after if r[6] == 200}
+        answered = next((r[5] for r in after if r[6] in (200, 404)), None)
+        expected.append((run[0][0], *(t and t.replace(tzinfo=None) for t in (run[0][5], run[-1][5], answered)),
+                         len(run), len(files), len({r[1] for r in run}), len(files - saved)))
+    assert sorted(found) == sorted(expected)

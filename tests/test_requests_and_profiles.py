@@ -4,12 +4,13 @@ laws against exact computations."""
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.operators import profiles, requests, scoring
+from stationcast.operators import profiles, requests, running_profiles, scoring
 from stationcast.plans import jobs
 
 AS_OF = datetime(2017, 8, 1, tzinfo=timezone.utc)
@@ -139,3 +140,26 @@ def test_requests_are_counted_before_they_meet_the_stations(spark, sf_small):
         plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
         # A plan lists what runs last first.
         assert 0 <= plan.index("Join") < plan.rindex("Aggregate [station_id"), plan
+
+
+def test_running_profiles_come_from_stored_months(spark, scratch):
+    draw = random.Random(5)
+    archive = [("humidity", 9.0, s, draw.gauss(60, 10)) for s in range(300) for _ in range(5)]
+    months = {f"2016-{m:02d}": [("humidity", 9, draw.randint(0, 900), float(draw.randint(0, 99))) for _ in range(4000)]
+              for m in (1, 2, 3)}
+    columns = "measure string, hour {}, station_id long, value double"
+    running_profiles.add_summaries(spark.createDataFrame(archive, columns.format("double")), scratch)
+    for name, rows in [("2016-02", months["2016-01"]), *months.items()]:  # February is stored anew
+        obs = spark.createDataFrame(rows, columns.format("int"))
+        running_profiles.add_summaries(obs.withColumn("obs_date", F.to_date(F.lit(f"{name}-05"))), scratch)
+    covered = archive
+    found = {r.year_month: r for r in running_profiles.running_profiles(spark, scratch).collect()}
+    assert set(found) == set(months)
+    for name, rows in months.items():
+        covered, row = covered + rows, found[name]
+        values = sorted(value for *_, value in covered)
+        assert (row.n_rows, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert row.approx_stations == pytest.approx(len({s for _, _, s, _ in covered}), rel=0.05)
+        for q, p in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
+            assert sum(v <= p for v in values) >= (q - 0.01) * len(values) and p in values
+            assert sum(v < p for v in values) <= (q + 0.01) * len(values)
