@@ -144,6 +144,7 @@ def _shared_terms(kept: DataFrame) -> DataFrame:
             .withColumn("term_hash", F.xxhash64("term"))
             .withColumn("block", F.pmod("term_hash", blocks))
             .select("lang", "size", "block", "source", "term_hash", "n", "p", "p_none")
+            .repartition("lang", "size", "block")  # else blocks of like frequency stay together after the join
             .groupBy("lang", "size", "block")
             .applyInArrow(_block_divergence, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
