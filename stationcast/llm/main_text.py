@@ -66,6 +66,12 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown mark such as <![ endif]> is a comment up to the next >
+            return self.parse_bogus_comment(i, report)
+
     def _end_to(self, place: int) -> None:
         del self.open[place:]
 
@@ -247,8 +253,11 @@ def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES,
     the sample is learnt with its article tags hidden, so that the other features
     carry pages that have none.
     """
-    sample = (pages.where(F.col("html").contains("<article") & (F.length("html") <= SAMPLE_CHARS))
-              .select("html").orderBy(F.xxhash64("html")).limit(sample_pages).collect())
+    fit = (pages.where(F.col("html").contains("<article") & (F.length("html") <= SAMPLE_CHARS))
+           .select("html", F.xxhash64("html").alias("draw")))
+    # Pages are drawn by their hashes, so that tasks don't send whole pages that others outdo.
+    drawn = [r.draw for r in fit.select("draw").distinct().orderBy("draw").limit(sample_pages).collect()]
+    sample = fit.where(F.col("draw").isin(drawn)).dropDuplicates(["draw"]).orderBy("draw").collect()
     draw = random.Random(5)
     learnt = [_Page(r.html) for r in sample] + [_Page(compose_page(draw)) for _ in range(composed_pages)]
     rows = np.concatenate([node_features(p, k % 2 == 0) for k, p in enumerate(learnt)])

@@ -33,6 +33,22 @@ def test_article_is_kept_and_the_rest_left_out(spark, trees):
         (1, text, len(text)), (1, text, len(text)), (2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("mark", ["<![ endif]>", "<![foo[x]]>", "<![if !IE]>", "<![CDATA[ x ]]>", "<!>", "<!x y>", "<?x>"])
+def test_unknown_marks_are_left_out(trees, mark):
+    article = f"<p>The first paragraph has an end.</p>{mark}<p>The second {mark}paragraph has one too.</p>"
+    text = main_text.extract(f"<html><body>{mark}<article>{article}</article></body></html>", trees)
+    assert text == "The first paragraph has an end.\nThe second paragraph has one too."
+
+
+def test_pages_cut_anywhere_are_read(trees):
+    draw = random.Random(3)
+    for _ in range(300):
+        page = main_text.compose_page(draw)
+        start, end = sorted(draw.randrange(len(page)) for _ in range(2))
+        marks = draw.choice(["<![ x", "<![", "<!--", "</", "<!d", "&#x;", "<a b='"])
+        main_text.extract(page[:start] + marks + page[end:], trees)
+
+
 def test_held_out_layouts_are_labelled_right(trees):
     draw, right = random.Random(99), 0
     for _ in range(100):
