@@ -105,7 +105,7 @@ def station_relocations(station_list: DataFrame) -> DataFrame:
         "station_id", F.col("latitude").alias("cur_lat"), F.col("longitude").alias("cur_lon"),
         F.col("altitude").alias("cur_alt"))
     move = haversine_km(F.col("latitude"), F.col("longitude"), F.col("cur_lat"),
-                         F.col("cur_lon"))
+                        F.col("cur_lon"))
     return (valid.join(current, "station_id")
             .groupBy("station_id")
             .agg(F.count(F.lit(1)).alias("n_versions"),
