@@ -9,10 +9,11 @@ within its class.
 The exchange starts with frequent words and, for all others, groups of similar
 spelling, on a table whose size doesn't depend on the corpus. Spark then counts
 which classes stand before and after each single word, and every word moves to
-the class that suits its company best, a few times over. Unseen words take the
-class that most tokens of their spelling have. Word counts and classes stay in
-Spark: tasks know the words above a minimum share of the corpus, and rarer ones
-are looked up by a join.
+the class that suits its company best. Unseen words take the class that most tokens of
+their spelling have, and share a part of its probability by their letters, so
+that the words of a class, seen or not, never add up to more than one. Word counts
+and classes stay in Spark: tasks know the words above a minimum share of the
+corpus, and rarer ones are looked up by a join.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,13 @@ CLUSTERED_SHARE = 1 / 4096
 KNOWN_SHARE = 1e-6
 SPELLINGS = 512
 CLASSES = 64
-#: How often every word moves to its best class.
+#: How often known words move to their best class; rarer ones do so once.
 MOVES = 2
-#: Tokens that an unseen word counts for, for each seen word of its spelling.
+#: Tokens that the unseen words of a spelling count for, for each seen one.
 UNSEEN = 0.75
-#: Stands for the end of a text; no word holds a space.
-END = b" "
+#: Stands for the end of a text; no word holds white space.
+END = b"\n"
+END_OF_WORD = b" "
 _PIECE_BYTES = 4 << 20
 _HELD_COUNTS = 4_000_000
 
@@ -77,39 +79,48 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-class _Units(dict):
-    """Unit of each word: its own if clustered by itself, else its spelling's."""
-
-    def __init__(self, clustered: list[bytes]):
-        super().__init__(zip(clustered, range(len(clustered))))
-        self.own = len(clustered)
+class _Ids(dict):
+    """Numbers of the known words; any other word has that of its spelling."""
 
     def __missing__(self, word: bytes) -> int:
-        unit = self.own + spelling(word)
-        if len(self) < 500_000:
-            self[word] = unit
-        return unit
+        return len(self) + spelling(word)
 
 
-def count_unit_pairs(texts: DataFrame, clustered: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an END."""
-    size = len(clustered) + SPELLINGS
+def number_words(texts: DataFrame, known: list[bytes]) -> DataFrame:
+    """Runs of texts as word numbers, so that later passes needn't read text.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, total = _Units(clustered), np.zeros(size * size, np.int64)
+    ``ids`` packs a number for each word, starting with an END; those from
+    ``len(known)`` on are spellings. ``rare`` holds the words they stand for.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _Ids(zip(known, range(len(known))))
         for batch in batches:
             for piece in pieces(batch, _PIECE_BYTES):
                 words = [END]
                 for text in piece["text"].to_pylist():
                     words += words_of(text)
                     words.append(END)
-                row = np.fromiter(map(units.__getitem__, words), np.int64, len(words))
+                row = np.fromiter(map(ids.__getitem__, words), "<u4", len(words))
+                rare = b" ".join([words[k] for k in np.flatnonzero(row >= len(known)).tolist()])
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes()], pa.binary()),
+                                                  pa.array([rare], pa.binary())], ["ids", "rare"])
+
+    return texts.select("text").mapInArrow(number, "ids binary, rare binary")
+
+
+def count_pairs(numbered: DataFrame, group_of: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of words follows each other one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                row = group_of[np.frombuffer(ids.as_buffer(), "<u4")]
                 pairs, times = np.unique(row[:-1] * size + row[1:], return_counts=True)
                 total[pairs] += times
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    found = (texts.select("text").mapInArrow(count, "pair long, n long")
+    found = (numbered.select("ids").mapInArrow(count, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     pairs = np.zeros(size * size, np.float64)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
@@ -165,35 +176,28 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
 
 
 class _Numbers(dict):
-    """Numbers words as they are met, after the known ones."""
+    """Numbers words as they are met, from ``first`` on."""
 
-    def __init__(self, known: list[bytes]):
-        super().__init__(zip(known, range(len(known))))
-        self.names = list(known)
+    def __init__(self, first: int):
+        super().__init__()
+        self.first = first
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.names)
-        self.names.append(word)
+        self[word] = number = self.first + len(self)
         return number
 
 
-def count_company(texts: DataFrame, known: list[bytes], known_classes: np.ndarray,
-                  spelled: np.ndarray, classes: int) -> DataFrame:
+def count_company(numbered: DataFrame, known: list[bytes], class_of: np.ndarray, classes: int,
+                  rare_too: bool) -> DataFrame:
     """How often each class stands before and after each word.
 
     ``company`` packs numbers n * 2 * classes + c, with c from ``classes`` on for
-    the class after the word; a word has a row from each task that met it. Rows
-    without a word count pairs of classes, as n * classes^2 + pair.
+    the class after the word; a word has a row from each task that met it.
     """
     width = 2 * classes
 
-    def rows(names: list, ends: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
-        offsets = np.concatenate([[0], ends * 8]).astype(np.int32)
-        company = pa.Array.from_buffers(pa.binary(), len(names), [
-            None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(packed.astype("<i8").tobytes())])
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), company], ["word", "company"])
-
-    def summed(held: list, names: list[bytes]) -> pa.RecordBatch:
+    def summed(held: list, rare: _Numbers) -> pa.RecordBatch:
+        names = [*known, *rare]
         codes, times = (np.concatenate(c) for c in zip(*held))
         order = np.argsort(codes, kind="stable")
         codes, times = codes[order], times[order]
@@ -201,41 +205,32 @@ def count_company(texts: DataFrame, known: list[bytes], known_classes: np.ndarra
         codes, times = codes[first], np.add.reduceat(times, first)
         word, code = np.divmod(codes, width)
         ends = np.append(np.flatnonzero(np.diff(word)) + 1, len(word))
-        return rows([names[k] for k in word[ends - 1].tolist()], ends, times * width + code)
+        offsets = np.concatenate([[0], ends * 8]).astype(np.int32)
+        company = pa.Array.from_buffers(pa.binary(), len(ends), [
+            None, pa.py_buffer(offsets.tobytes()), pa.py_buffer((times * width + code).astype("<i8").tobytes())])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([names[k] for k in word[ends - 1].tolist()], pa.binary()), company], ["word", "company"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, of = _Numbers(known), known_classes
-        held, size, table = [], 0, np.zeros(classes * classes, np.int64)
+        numbers, held, size = _Numbers(len(known)), [], 0
         for batch in batches:
-            for piece in pieces(batch, _PIECE_BYTES):
-                words = [END]
-                for text in piece["text"].to_pylist():
-                    words += words_of(text)
-                    words.append(END)
-                row = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                new = [spelling(w) for w in numbers.names[len(of):]]
-                of = np.concatenate([of, spelled[new]]) if new else of
-                near = of[row]
-                table += np.bincount(near[:-1] * classes + near[1:], minlength=len(table))
-                held.append(np.unique(np.concatenate([row[1:] * width + near[:-1],
-                                                      row[:-1] * width + classes + near[1:]]),
-                                      return_counts=True))
+            for ids, rare in zip(batch["ids"], batch["rare"]):
+                row = np.frombuffer(ids.as_buffer(), "<u4").astype(np.int64)
+                near, unknown = class_of[row], row >= len(known)
+                if rare_too and unknown.any():
+                    row[unknown] = list(map(numbers.__getitem__, rare.as_py().split(b" ")))
+                codes = np.concatenate([row[1:] * width + near[:-1], row[:-1] * width + classes + near[1:]])
+                if not rare_too:
+                    codes = codes[codes < len(known) * width]
+                held.append(np.unique(codes, return_counts=True))
                 size += len(held[-1][0])
                 if size > _HELD_COUNTS:
-                    yield summed(held, numbers.names)
-                    numbers, of, held, size = _Numbers(known), known_classes, [], 0
-        if held:
-            yield summed(held, numbers.names)
-        pairs = np.flatnonzero(table)
-        yield rows([None], np.array([len(pairs)]), table[pairs] * len(table) + pairs)
+                    yield summed(held, numbers)
+                    numbers, held, size = _Numbers(len(known)), [], 0
+        if size:
+            yield summed(held, numbers)
 
-    return texts.select("text").mapInArrow(count, "word binary, company binary")
-
-
-def class_pairs(packed: list[bytes], classes: int) -> np.ndarray:
-    """Sum of the packed pairs of classes, as a table."""
-    n, pair = np.divmod(np.frombuffer(b"".join(packed), "<i8"), classes * classes)
-    return np.bincount(pair, n, classes * classes).reshape(classes, classes)
+    return numbered.mapInArrow(count, "word binary, company binary")
 
 
 def follow_logs(table: np.ndarray) -> np.ndarray:
@@ -244,49 +239,123 @@ def follow_logs(table: np.ndarray) -> np.ndarray:
     return np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
 
 
-def best_classes(company: DataFrame, table: np.ndarray) -> DataFrame:
-    """``word``, ``n`` and the ``class`` in which its tokens are most likely."""
+class Letters:
+    """Chances of unseen words: of their letters, each after the one before."""
+
+    def __init__(self, pairs: np.ndarray):
+        """``pairs`` counts bytes after bytes, with a space around each word."""
+        self.follows = follow_logs(pairs)
+        space = END_OF_WORD[0]
+        chance = 10 ** self.follows
+        first, last = chance[space].copy(), chance[:, space].copy()
+        first[space] = last[space] = chance[space] = chance[:, space] = 0
+        # Chance of each last letter after a second one, over all lengths between them.
+        onward = np.linalg.inv(np.eye(256) - chance) * last
+        # The checksum of three bytes is the combination of those with one byte each.
+        second, third = (np.array([zlib.crc32(b) for b in made]) for made in (
+            [bytes([0, k, 0]) for k in range(256)], [bytes([0, 0, k]) for k in range(256)]))
+        both = second[:, None] ^ third
+        share = np.zeros(SPELLINGS)
+        for k in range(256):
+            share[spelling(bytes([k]))] += first[k] * last[k]
+            share += np.bincount(((both ^ zlib.crc32(bytes([k, 0, 0]))) % SPELLINGS).ravel(),
+                                 (first[k] * chance[k][:, None] * onward).ravel(), SPELLINGS)
+        #: Log10 of the chance that a word has each spelling.
+        self.spellings = np.log10(share)
+
+    def logs(self, words: list[bytes]) -> np.ndarray:
+        """Log10 chance of each word among all words of its spelling."""
+        if not words:
+            return np.zeros(0)
+        row = np.frombuffer(END_OF_WORD + END_OF_WORD.join(words) + END_OF_WORD, np.uint8)
+        steps = self.follows[row[:-1], row[1:]]
+        looks = [spelling(w) for w in words]
+        return np.add.reduceat(steps, np.flatnonzero(row == END_OF_WORD[0])[:-1]) - self.spellings[looks]
+
+
+def count_letters(words: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one in the different words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for piece in pieces(batch, _PIECE_BYTES):
+                row = np.frombuffer(END_OF_WORD + END_OF_WORD.join(piece["word"].to_pylist()) + END_OF_WORD,
+                                    np.uint8).astype(np.int64)
+                total += np.bincount(row[:-1] * 256 + row[1:], minlength=len(total))
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    pairs = np.zeros(1 << 16)
+    for row in (words.select("word").mapInArrow(count, "pair long, n long")
+                .groupBy("pair").agg(F.sum("n").alias("n")).collect()):
+        pairs[row.pair] = row.n
+    return pairs.reshape(256, 256)
+
+
+def best_classes(company: DataFrame, table: np.ndarray, letters: Letters) -> DataFrame:
+    """``word``, ``n``, the ``class`` in which its tokens are most likely, and
+    ``letters``, its chance by letters.
+
+    Rows without a word hold ``pairs``: the classes on either side of the words,
+    with the words in their new classes, packed as n * classes^2 + pair.
+    """
     classes, follows = len(table), follow_logs(table)
     # A token's class after the one before, the token in its class, and the class that comes next.
     worth = np.concatenate([follows - np.log10(table.sum(0) + 1), follows.T])
 
-    def choose(names: list[bytes], packed: list[bytes]) -> pa.RecordBatch:
+    def choose(names: list[bytes], packed: list[bytes], pairs: np.ndarray) -> pa.RecordBatch:
         new = np.array([a != b for a, b in zip(names, [None, *names])])
         group = np.repeat(np.cumsum(new) - 1, [len(p) // 8 for p in packed])
         n, code = np.divmod(np.frombuffer(b"".join(packed), "<i8"), 2 * classes)
         counts = np.bincount(group * 2 * classes + code, n, new.sum() * 2 * classes).reshape(-1, 2 * classes)
+        chosen = (counts @ worth).argmax(1)
+        moved = np.eye(classes)[chosen].T @ counts
+        pairs += moved[:, :classes].T + moved[:, classes:]
+        words = [names[k] for k in np.flatnonzero(new)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([names[k] for k in np.flatnonzero(new)], pa.binary()),
-             pa.array(counts[:, :classes].sum(1).astype(np.int64)),
-             pa.array((counts @ worth).argmax(1).astype(np.int32))], ["word", "n", "class"])
+            [pa.array(words, pa.binary()), pa.array(counts[:, :classes].sum(1).astype(np.int64)),
+             pa.array(chosen.astype(np.int32)), pa.array(letters.logs(words)),
+             pa.nulls(len(words), pa.binary())], ["word", "n", "class", "letters", "pairs"])
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, packed = [], []
+        names, packed, pairs = [], [], np.zeros((classes, classes))
         for batch in batches:
             names += batch["word"].to_pylist()
             packed += batch["company"].to_pylist()
             # The last word may go on in the next batch.
             last = names.index(names[-1]) if names else 0
             if last:
-                yield choose(names[:last], packed[:last])
+                yield choose(names[:last], packed[:last], pairs)
                 names, packed = names[last:], packed[last:]
         if names:
-            yield choose(names, packed)
+            yield choose(names, packed, pairs)
+        found = np.flatnonzero(pairs)
+        coded = pairs.ravel()[found].astype("<i8") * classes * classes + found
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.float64()),
+             pa.array([coded.tobytes()], pa.binary())], ["word", "n", "class", "letters", "pairs"])
+
+    return (company.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(move, "word binary, n long, class int, letters double, pairs binary"))
 
-    return (company.where("word is not null").repartition("word").sortWithinPartitions("word")
-            .mapInArrow(move, "word binary, n long, class int"))
+
+def class_pairs(packed: list[bytes], classes: int) -> np.ndarray:
+    """Sum of the packed pairs of classes, as a table."""
+    n, pair = np.divmod(np.frombuffer(b"".join(packed), "<i8"), classes * classes)
+    return np.bincount(pair, n, classes * classes).reshape(classes, classes)
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model; all probabilities are log10."""
 
-    words: DataFrame          # word, n, class: every training word
+    words: DataFrame          # word, n, class, letters: every training word
     known: list[bytes]        # words that every task knows
     known_counts: np.ndarray
     known_classes: np.ndarray
     spelled: np.ndarray       # class of unseen words of each spelling
-    unseen: np.ndarray        # tokens they count for
+    unseen: np.ndarray        # tokens they count for, all together
+    letters: Letters          # how that is shared among them
     mass: np.ndarray          # tokens of each class, unseen ones too
     follows: np.ndarray       # class after class
     tokens: int
@@ -306,44 +375,33 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES,
                        words.where(F.col("n") >= least_known).collect()), reverse=True)
     own = sum(n >= clustered_share * tokens for n, _ in frequent)
     known, counts = [w for _, w in frequent], np.array([n for n, _ in frequent], np.float64)
-    member = exchange_classes(count_unit_pairs(texts, known[:own]), classes)
-    classes, spelled = int(member.max()) + 1, member[own:]
-    known_classes = np.concatenate([member[:own], spelled[[spelling(w) for w in known[own:]]]
-                                    if known[own:] else []]).astype(np.int64)
-    for _ in range(max(1, moves)):
-        company = stored(count_company(texts, known, known_classes, spelled, classes), "company")
-        table = class_pairs([r.company for r in company.where("word is null").collect()], classes)
-        words = stored(best_classes(company, table), "word-classes")
+    letters = Letters(count_letters(words))
+    numbered = stored(number_words(texts, known), "numbered")
+    units = np.concatenate([np.arange(own), [own + spelling(w) for w in known[own:]],
+                            np.arange(own, own + SPELLINGS)]).astype(np.int64)
+    member = exchange_classes(count_pairs(numbered, units, own + SPELLINGS), classes)
+    classes, spelled, class_of = int(member.max()) + 1, member[own:], member[units]
+    # Known words move first; the last time, all others do too.
+    for left in reversed(range(max(1, moves))):
+        table = count_pairs(numbered, class_of, classes)
+        words = stored(best_classes(count_company(numbered, known, class_of, classes, rare_too=not left),
+                                    table, letters), "word-classes")
         moved = {bytes(r.word): r["class"] for r in words.where(F.col("n") >= least_known).collect()}
-        known_classes = np.array([moved[w] for w in known], np.int64)
-        per_spelling = np.zeros((2, SPELLINGS, classes))
-        for row in words.groupBy(spelling_column("word").alias("s"), "class").agg(
-                F.sum(F.when(F.col("n") < clustered_share * tokens, F.col("n")).otherwise(0)).alias("n"),
-                F.count("*").alias("distinct")).collect():
-            per_spelling[:, row.s, row["class"]] = row.n, row.distinct
-        spelled = np.where(per_spelling[0].any(1), per_spelling[0].argmax(1), spelled)
+        class_of = np.array([*(moved[w] for w in known), *spelled], np.int64)
+    table = class_pairs([r.pairs for r in words.where("word is null").collect()], classes)
+    words = words.where("word is not null").drop("pairs")
+    per_spelling = np.zeros((2, SPELLINGS, classes))
+    for row in words.groupBy(spelling_column("word").alias("s"), "class").agg(
+            F.sum(F.when(F.col("n") < clustered_share * tokens, F.col("n")).otherwise(0)).alias("n"),
+            F.count("*").alias("distinct")).collect():
+        per_spelling[:, row.s, row["class"]] = row.n, row.distinct
+    spelled = np.where(per_spelling[0].any(1), per_spelling[0].argmax(1), spelled)
     unseen = 1 + UNSEEN * per_spelling[1].sum(1)
     mass = np.bincount(spelled, unseen, classes)
     for row in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
         mass[row["class"]] += row.n
-    model = ClassModel(words, known, counts, known_classes, spelled, unseen, mass,
-                       np.zeros((classes, classes)), tokens, distinct, least_known)
-
-    def make():
-        def count(rows: dict) -> dict:
-            table = np.zeros(classes * classes, np.int64)
-            for row in _final_classes(rows):
-                table += np.bincount(row[:-1] * classes + row[1:], minlength=len(table))
-            pairs = np.flatnonzero(table)
-            return {"pair": pairs, "n": table[pairs]}
-        return count
-
-    table = np.zeros(classes * classes)
-    found = map_pieces(_classified(texts.select(F.lit(0).cast("long").alias("doc_id"), "text"), model)
-                       .select("classes", "found"), "pair long, n long", make)
-    for row in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        table[row.pair] = row.n
-    return replace(model, follows=follow_logs(table.reshape(classes, classes)))
+    return ClassModel(words, known, counts, class_of[:len(known)], spelled, unseen, letters, mass,
+                      follow_logs(table / 2), tokens, distinct, least_known)
 
 
 def spelling_column(word: str):
@@ -366,7 +424,7 @@ def _final_classes(rows: dict) -> Iterator[np.ndarray]:
 def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Rows of ``docs`` with their counts, the log probability of their words
     alone and within their classes, and the classes for ``_final_classes``."""
-    known, known_classes, spelled = model.known, model.known_classes, model.spelled
+    known, known_classes, spelled, letters = model.known, model.known_classes, model.spelled, model.letters
     base = np.log10(model.known_counts + 1)
     total = float(np.log10(model.tokens + model.distinct + 1))
     known_logs = np.log10(model.known_counts) - np.log10(model.mass)[known_classes]
@@ -391,7 +449,7 @@ def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
                 row[1:][at >= 0] = known_classes[seen]
                 # Until the join below says otherwise, rare words count as unseen.
                 row[places + 1] = spelled[looks]
-                made["score"].append(known_logs[seen].sum() + unseen_logs[looks].sum())
+                made["score"].append(known_logs[seen].sum() + unseen_logs[looks].sum() + letters.logs(rare).sum())
                 made["base_score"].append(base[seen].sum() - total * len(words))
                 made["n_tokens"].append(len(words))
                 made["n_known"].append(len(seen))
@@ -412,7 +470,7 @@ def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
                   .withColumn("spelling", spelling_column("word"))
                   .join(F.broadcast(looks), "spelling").join(F.broadcast(masses), "class")
                   .select("word", "class", F.log10(F.col("n") + 1).alias("more_base"),
-                          (F.log10("n") - F.col("mass") - F.col("unseen")).alias("more_score")))
+                          (F.log10("n") - F.col("mass") - F.col("unseen") - F.col("letters")).alias("more_score")))
     found = (made.select("row", F.explode(F.arrays_zip("rare", "places")).alias("token"))
              .select("row", F.col("token.rare").alias("word"), F.col("token.places").alias("place"))
              .join(rare_words, "word")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import zlib
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stationcast.llm import repeated_bytes
 from stationcast.llm.batches import text_rows
 from stationcast.llm.chunk_dedup import chunk_runs, remove_repeated_passages
-from stationcast.llm.class_ngrams import exchange_classes, fit_class_model, score_texts
+from stationcast.llm.class_ngrams import exchange_classes, fit_class_model, score_texts, spelling
 from stationcast.llm.components import connected_components
 from stationcast.llm.decontamination import benchmark_matches, without_benchmark
 from stationcast.llm.simhash import VantageTree, near_duplicates, one_of_each_group
@@ -59,6 +60,27 @@ def test_class_model_scores(spark):
     assert score_texts(scored, empty).where("n_known = 0 and base_score = 0 and score <= 0").count() == 89
 
 
+def test_class_model_shares_no_more_than_one(spark):
+    # Made-up texts of short words; every word of up to three of their letters is then scored.
+    draw = random.Random(8)
+    short = ["".join(w) for k in (1, 2, 3) for w in itertools.product("abcdefgh", repeat=k)]
+    seen = draw.sample(short, 150)
+    learnt = table(spark, [(i, " ".join(draw.choices(seen, range(150, 0, -1), k=40))) for i in range(50)])
+    for known_share in (1e-6, 0.01):
+        model = fit_class_model(text_rows(learnt), 8, 0.01, known_share)
+        assert np.allclose((10 ** model.follows).sum(1), 1)
+        scores = {r.text: r.score for r in score_texts(table(spark, list(enumerate(short))), model)
+                  .join(table(spark, list(enumerate(short))), "doc_id").collect()}
+        of = {bytes(r.word).decode(): r["class"] for r in model.words.collect()}
+        end = of["\n"]
+        within = np.zeros(len(model.mass))
+        within[end] = last = 10 ** (math.log10(50) - math.log10(model.mass[end]))
+        for word, score in scores.items():
+            group = of.get(word, model.spelled[spelling(word.encode())])
+            within[group] += 10 ** (score - model.follows[end, group] - model.follows[group, end]) / last
+        assert within.max() <= 1 + 1e-9 and within.max() > 0.8
+
+
 def test_exchange_joins_words_with_equal_company():
     # Words 0 to 4 precede words 5 to 9 and the other way round.
     pairs = np.zeros((10, 10))
