@@ -249,8 +249,12 @@ class Letters:
         chance = 10 ** self.follows
         first, last = chance[space].copy(), chance[:, space].copy()
         first[space] = last[space] = chance[space] = chance[:, space] = 0
-        # Chance of each last letter after a second one, over all lengths between them.
-        onward = np.linalg.inv(np.eye(256) - chance) * last
+        # Chance of each last letter after a second one, over all lengths between them:
+        # the powers of the table added up, twice as many each time.
+        onward, power = np.eye(256), chance
+        while power.max() > 1e-18:
+            onward, power = onward + onward @ power, power @ power
+        onward = onward * last
         # The checksum of three bytes is the combination of those with one byte each.
         second, third = (np.array([zlib.crc32(b) for b in made]) for made in (
             [bytes([0, k, 0]) for k in range(256)], [bytes([0, 0, k]) for k in range(256)]))
