@@ -267,13 +267,12 @@ class Letters:
         #: Log10 of the chance that a word has each spelling.
         self.spellings = np.log10(share)
 
-    def logs(self, words: list[bytes]) -> np.ndarray:
-        """Log10 chance of each word among all words of its spelling."""
+    def logs(self, words: list[bytes], looks: np.ndarray) -> np.ndarray:
+        """Log10 chance of each word among all words of its spelling, given in ``looks``."""
         if not words:
             return np.zeros(0)
         row = np.frombuffer(END_OF_WORD + END_OF_WORD.join(words) + END_OF_WORD, np.uint8)
         steps = self.follows[row[:-1], row[1:]]
-        looks = [spelling(w) for w in words]
         return np.add.reduceat(steps, np.flatnonzero(row == END_OF_WORD[0])[:-1]) - self.spellings[looks]
 
 
@@ -318,7 +317,7 @@ def best_classes(company: DataFrame, table: np.ndarray, letters: Letters) -> Dat
         words = [names[k] for k in np.flatnonzero(new)]
         return pa.RecordBatch.from_arrays(
             [pa.array(words, pa.binary()), pa.array(counts[:, :classes].sum(1).astype(np.int64)),
-             pa.array(chosen.astype(np.int32)), pa.array(letters.logs(words)),
+             pa.array(chosen.astype(np.int32)), pa.array(letters.logs(words, [spelling(w) for w in words])),
              pa.nulls(len(words), pa.binary())], ["word", "n", "class", "letters", "pairs"])
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -429,38 +428,39 @@ def _classified(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Rows of ``docs`` with their counts, the log probability of their words
     alone and within their classes, and the classes for ``_final_classes``."""
     known, known_classes, spelled, letters = model.known, model.known_classes, model.spelled, model.letters
-    base = np.log10(model.known_counts + 1)
     total = float(np.log10(model.tokens + model.distinct + 1))
-    known_logs = np.log10(model.known_counts) - np.log10(model.mass)[known_classes]
     unseen_logs = np.log10(model.unseen) - np.log10(model.mass)[spelled]
+    # Known words by their numbers, then spellings. Until the join below says otherwise,
+    # rare words count as unseen.
+    base = np.concatenate([np.log10(model.known_counts + 1), np.zeros(SPELLINGS)])
+    within = np.concatenate([np.log10(model.known_counts) - np.log10(model.mass)[known_classes], unseen_logs])
+    class_of = np.concatenate([known_classes, spelled]).astype("<u2")
 
     def make():
-        number = dict(zip(known, range(len(known))))
-        get = number.get
-        end = known_classes[number[END]] if END in number else spelled[spelling(END)]
+        ids = _Ids(zip(known, range(len(known))))
+        end = class_of[ids[END]].tobytes()
 
         def classify(rows: dict) -> dict:
-            made = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "classes", "rare", "places")}
+            words, ends = [], [0]
             for text in rows["text"]:
-                words = words_of(text)
+                words += words_of(text)
                 words.append(END)
-                at = np.array([get(w, -1) for w in words], np.int64)
-                places = np.flatnonzero(at < 0)
-                rare = [words[k] for k in places.tolist()]
-                looks = np.array([spelling(w) for w in rare], np.int64)
-                seen = at[at >= 0]
-                row = np.full(len(at) + 1, end)
-                row[1:][at >= 0] = known_classes[seen]
-                # Until the join below says otherwise, rare words count as unseen.
-                row[places + 1] = spelled[looks]
-                made["score"].append(known_logs[seen].sum() + unseen_logs[looks].sum() + letters.logs(rare).sum())
-                made["base_score"].append(base[seen].sum() - total * len(words))
-                made["n_tokens"].append(len(words))
-                made["n_known"].append(len(seen))
-                made["classes"].append(row.astype("<u2").tobytes())
-                made["rare"].append(rare)
-                made["places"].append(places + 1)
-            return {"doc_id": rows["doc_id"], **made}
+                ends.append(len(words))
+            at = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+            starts, lengths = np.array(ends[:-1]), np.diff(ends)
+            places = np.flatnonzero(at >= len(known))
+            rare = [words[k] for k in places.tolist()]
+            score = within[at]
+            score[places] += letters.logs(rare, at[places] - len(known))
+            cuts = np.searchsorted(places, ends)
+            in_text = places - np.repeat(starts, np.diff(cuts)) + 1
+            classes = class_of[at]
+            return {"doc_id": rows["doc_id"], "n_tokens": lengths, "n_known": lengths - np.diff(cuts),
+                    "base_score": np.add.reduceat(base[at], starts) - total * lengths,
+                    "score": np.add.reduceat(score, starts),
+                    "classes": [end + classes[a:b].tobytes() for a, b in zip(ends, ends[1:])],
+                    "rare": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(rare, pa.binary())),
+                    "places": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(in_text, pa.int32()))}
         return classify
 
     made = map_pieces(docs, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
