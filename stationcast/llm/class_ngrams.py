@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import map_pieces, pieces, stored, text_rows
+from stationcast.llm.batches import map_pieces, pieces, stored, stored_for_now, text_rows
 
 #: A word with at least this share of all tokens starts in a class of its own choice.
 CLUSTERED_SHARE = 1 / 4096
@@ -379,18 +379,18 @@ def fit_class_model(texts: DataFrame, classes: int = CLASSES,
     own = sum(n >= clustered_share * tokens for n, _ in frequent)
     known, counts = [w for _, w in frequent], np.array([n for n, _ in frequent], np.float64)
     letters = Letters(count_letters(words))
-    numbered = stored(number_words(texts, known), "numbered")
     units = np.concatenate([np.arange(own), [own + spelling(w) for w in known[own:]],
                             np.arange(own, own + SPELLINGS)]).astype(np.int64)
-    member = exchange_classes(count_pairs(numbered, units, own + SPELLINGS), classes)
-    classes, spelled, class_of = int(member.max()) + 1, member[own:], member[units]
-    # Known words move first; the last time, all others do too.
-    for left in reversed(range(max(1, moves))):
-        table = count_pairs(numbered, class_of, classes)
-        words = stored(best_classes(count_company(numbered, known, class_of, classes, rare_too=not left),
-                                    table, letters), "word-classes")
-        moved = {bytes(r.word): r["class"] for r in words.where(F.col("n") >= least_known).collect()}
-        class_of = np.array([*(moved[w] for w in known), *spelled], np.int64)
+    with stored_for_now(number_words(texts, known), "numbered") as numbered:
+        member = exchange_classes(count_pairs(numbered, units, own + SPELLINGS), classes)
+        classes, spelled, class_of = int(member.max()) + 1, member[own:], member[units]
+        # Known words move first; the last time, all others do too.
+        for left in reversed(range(max(1, moves))):
+            table = count_pairs(numbered, class_of, classes)
+            words = stored(best_classes(count_company(numbered, known, class_of, classes, rare_too=not left),
+                                        table, letters), "word-classes")
+            moved = {bytes(r.word): r["class"] for r in words.where(F.col("n") >= least_known).collect()}
+            class_of = np.array([*(moved[w] for w in known), *spelled], np.int64)
     table = class_pairs([r.pairs for r in words.where("word is null").collect()], classes)
     words = words.where("word is not null").drop("pairs")
     per_spelling = np.zeros((2, SPELLINGS, classes))

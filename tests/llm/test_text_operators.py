@@ -8,6 +8,8 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stationcast.llm import repeated_bytes
-from stationcast.llm.batches import text_rows
+from stationcast.llm.batches import stored_for_now, text_rows
 from stationcast.llm.chunk_dedup import chunk_runs, remove_repeated_passages
 from stationcast.llm.class_ngrams import exchange_classes, fit_class_model, score_texts, spelling
 from stationcast.llm.components import connected_components
@@ -60,6 +62,13 @@ def test_class_model_scores(spark):
     assert score_texts(scored, empty).where("n_known = 0 and base_score = 0 and score <= 0").count() == 89
 
 
+def test_table_for_now_is_deleted_after_its_block(spark):
+    with stored_for_now(spark.range(5), "numbers") as numbers:
+        folder = Path(urlparse(numbers.inputFiles()[0]).path).parent
+        assert numbers.count() == 5 and folder.exists()
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_class_model_shares_no_more_than_one(spark):
     # Made-up texts of short words; every word of up to three of their letters is then scored.
     draw = random.Random(8)
