@@ -29,6 +29,8 @@ SHARE_UNIT = 1_000_000_000
 HELD_COUNTS = 500_000
 # Terms of a block of bitmaps: many for rare terms, whose counts are few and small.
 MOST_TERMS, FEWEST_TERMS = 14, 7
+# Tasks over which the terms of one frequency are spread, at most, to learn their number.
+SIZE_PARTS = 256
 # Words of 64 bits that are ANDed at once.
 _AT_ONCE = 1 << 20
 
@@ -136,12 +138,15 @@ def _shared_terms(kept: DataFrame) -> DataFrame:
     # Terms of like frequency stand together, so that a block has few different counts.
     sized = kept.withColumn("size", F.length(F.bin("total")))
     sizes = (sized.select("lang", "size", "term").distinct().groupBy("lang", "size")
-             .agg(F.count(F.lit(1)).alias("of_size")))
+             .agg(F.count(F.lit(1)).alias("of_size"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SIZE_PARTS - 1)))))
     most = F.greatest(F.lit(FEWEST_TERMS), F.least(F.lit(MOST_TERMS), 24 - 2 * F.col("size")))
     room = F.call_function("shiftleft", F.lit(1), most)
     blocks = F.ceil(F.col("of_size") / room).cast("long")
-    return (sized.join(sizes, ["lang", "size"])
-            .withColumn("term_hash", F.xxhash64("term"))
+    # Most terms of a language are rare ones of a few sizes: they meet their count in parts.
+    return (sized.withColumn("term_hash", F.xxhash64("term"))
+            .withColumn("part", F.pmod("term_hash", F.lit(SIZE_PARTS)).cast("int"))
+            .join(sizes, ["lang", "size", "part"])
             .withColumn("block", F.pmod("term_hash", blocks))
             .select("lang", "size", "block", "source", "term_hash", "n", "p", "p_none")
             .repartition("lang", "size", "block")  # else blocks of like frequency stay together after the join
