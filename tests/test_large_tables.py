@@ -1,10 +1,14 @@
-"""Tables with many folders."""
+"""Tables with many folders, and months too large for one task."""
 
 from __future__ import annotations
 
+import glob
 import os
 
+from pyspark.sql import functions as F
+
 from stationcast.plans.cleaning import read_download_observations
+from stationcast.plans.writers import write_partitioned
 from stationcast.session import LISTING_TASKS
 from stationcast.sources.downloads import read_month_files
 
@@ -33,3 +37,17 @@ def test_downloads_are_listed_many_folders_a_task(spark, scratch):
     assert tasks_to_list(spark, read_month_files, f"{scratch}/files") <= LISTING_TASKS
     assert tasks_to_list(spark, read_download_observations, f"{scratch}/clean") <= LISTING_TASKS
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 200_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                                F.lit("201601").alias("yyyymm"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        write_partitioned(rows, scratch, ["yyyymm"], scope=[{"yyyymm": "201601"}, {"yyyymm": "201602"}])
+    finally:
+        spark.conf.unset(size)
+    assert len(glob.glob(f"{scratch}/yyyymm=201601/*.parquet")) > 3
+    assert spark.read.parquet(scratch).count() == 200_000
