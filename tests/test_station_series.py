@@ -156,6 +156,22 @@ def test_a_shifted_sensor_is_dated(spark, places):
     assert dated == {m.name for m in MEASURES}
 
 
+def test_neighbours_are_compared_once(spark, places):
+    """The departures are read several times, so the steps of neighbours meet before that."""
+    obs = spark.createDataFrame([(1 + n, "humidity", float(n), 150.0, START + timedelta(d), float(d % 7 * n))
+                                 for n in range(3) for d in range(80)],
+                                "station_id long, measure string, latitude double, longitude double, obs_date date, value double")
+    steps = breaks.daily_steps(obs).checkpoint()
+    plan = breaks.station_breaks(steps, k=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "neighbour_id" not in plan
+    # Against a search day by day.
+    step = {(r.station_id, r.day): r.step for r in steps.collect() if r.step is not None}
+    want = {(s, d): round(step[s, d] - median(step[o, d] for o in (1, 2, 3) if o != s), 6) for s, d in step}
+    got = {(r.station_id, r.day): r.departure for r in breaks.departures_from_neighbours(steps, k=2).collect()}
+    assert got.keys() == want.keys() and len(got) > 30
+    assert all(abs(got[key] - want[key]) < 2e-6 for key in want)
+
+
 def test_middle_values_are_exact(spark):
     draw = random.Random(8)
     groups = {k: [draw.choice([draw.randint(-50, 50), 10**9]) for _ in range(n)] for k, n in enumerate((1, 2, 7, 100, 501))}
