@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.parsing import decimal_or_null, finite, integer_or_null, strip
+from stationcast.session import folders_listed_together
 
 ARCHIVE_FIELDS = ("month", "hour", "latitude", "longitude", "altitude", "value")
 
@@ -56,7 +57,9 @@ def archive_quarantine(archive: DataFrame) -> DataFrame:
 def read_observation_folders(spark, path: str) -> DataFrame:
     """Read a folder tree written by ``write_observation_folders`` back as
     rows of the archive layout, with measure and station from the folders."""
-    text = spark.read.text(path).select(
+    with folders_listed_together(spark):
+        text = spark.read.text(path)
+    text = text.select(
         F.col("value").alias("line"),
         F.col("measure"), F.col("station_id").cast("bigint").alias("station_id"))
     parts = F.split(F.col("line"), ",", -1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationcast.plans.cleaning import read_download_observations
 from stationcast.plans.writers import write_partitioned
 from stationcast.session import LISTING_TASKS
+from stationcast.sources.archive import read_observation_folders
 from stationcast.sources.downloads import read_month_files
 
 
@@ -39,6 +40,14 @@ def test_downloads_are_listed_many_folders_a_task(spark, scratch):
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
 
 
+def test_interchange_folders_are_listed_many_a_task(spark, scratch):
+    make_folders(scratch, "measure=humidity/station_id={}")
+    for i in range(LISTING_TASKS + 40):
+        with open(f"{scratch}/measure=humidity/station_id={i}/part-0.txt", "w", encoding="utf-8") as out:
+            out.write("1.0,9.0,-30.0,150.0,10.0,55.0\n")
+    assert tasks_to_list(spark, read_observation_folders, scratch) <= LISTING_TASKS
+
+
 
 def test_a_large_month_is_written_by_several_tasks(spark, scratch):
     rows = spark.range(0, 200_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"),
