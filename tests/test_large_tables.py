@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from stationcast.plans.cleaning import read_download_observations
+from stationcast.plans.cleaning import read_download_observations, read_observations
 from stationcast.plans.writers import write_partitioned
 from stationcast.session import LISTING_TASKS
 from stationcast.sources.archive import read_observation_folders
@@ -48,6 +48,10 @@ def test_interchange_folders_are_listed_many_a_task(spark, scratch):
     assert tasks_to_list(spark, read_observation_folders, scratch) <= LISTING_TASKS
 
 
+def test_observation_folders_are_listed_many_a_task(spark, scratch):
+    make_folders(scratch, "measure=humidity/station_id={}")
+    assert tasks_to_list(spark, read_observations, scratch) <= LISTING_TASKS
+
 
 def test_a_large_month_is_written_by_several_tasks(spark, scratch):
     rows = spark.range(0, 200_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"),
