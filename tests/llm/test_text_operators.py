@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from stationcast.llm import repeated_bytes
+from stationcast.llm import class_ngrams, repeated_bytes
 from stationcast.llm.batches import stored_for_now, text_rows
 from stationcast.llm.chunk_dedup import chunk_runs, remove_repeated_passages
 from stationcast.llm.class_ngrams import exchange_classes, fit_class_model, score_texts, spelling
@@ -113,6 +113,23 @@ def test_rare_words_join_the_class_of_their_company(spark):
         assert model.words.agg(F.sum("n")).first()[0] == model.tokens
 
 
+def test_company_is_given_in_small_batches(monkeypatch):
+    # A count of more than a number's bits hold is made up of several.
+    monkeypatch.setattr(class_ngrams, "_MOST_TIMES", 1000)
+    words, width = 20_000, 128
+    draw = np.random.default_rng(5)
+    codes = [np.minimum(draw.integers(0, 2 * words * width, 400_000), words * width - 1) for _ in range(2)]
+    names = [str(k).encode() for k in range(words)]
+    batches = list(class_ngrams.company_rows([class_ngrams.company_counts(c) for c in codes], names, width))
+    assert len(batches) > 1 and max(b.nbytes for b in batches) < 4 << 20
+    found = np.zeros(words * width, np.int64)
+    for batch in batches:
+        for word, company in zip(batch["word"].to_pylist(), batch["company"].to_pylist()):
+            times, code = np.divmod(np.frombuffer(company, "<i8"), width)
+            np.add.at(found, int(word) * width + code, times)
+    assert (found == np.bincount(np.concatenate(codes), minlength=words * width)).all()
+
+
 @pytest.mark.parametrize("together,block", [(20_000, 1 << 21), (2, 1 << 21), (20_000, 100)])
 def test_repeated_bytes_match_brute_force(spark, monkeypatch, together, block):
     monkeypatch.setattr(repeated_bytes, "_BLOCK", block)
